@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E
+from podium.plans import profiling as R
 from podium.plans import quality as Q
 from podium.sources.tables import clean_entries, clean_lookup, read_entries, read_lookup
 
@@ -140,3 +141,43 @@ def duplicate_lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_rows_without_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.lookup_rows_without_region(clean_lookup(spark, tables_dir))
+
+
+def schema_profile_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_schema_profile(read_entries(spark, tables_dir))
+
+
+def null_counts_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_null_counts(read_entries(spark, tables_dir))
+
+
+def null_counts_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.lookup_null_counts(read_lookup(spark, tables_dir))
+
+
+def numeric_columns_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_numeric_columns(read_entries(spark, tables_dir))
+
+
+def entries_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_correlations(read_entries(spark, tables_dir))
+
+
+def box_stats_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_box_stats(read_entries(spark, tables_dir))
+
+
+def box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_box_stats_approx(read_entries(spark, tables_dir))
+
+
+def box_outliers_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_box_outliers(read_entries(spark, tables_dir))
+
+
+def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.year_range(read_entries(spark, tables_dir))
+
+
+def preview_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.entry_preview(read_entries(spark, tables_dir))

@@ -13,14 +13,14 @@ from podium.functions.missing import MISSING_TOKENS
 from podium.schemas import DENORMALIZED_COLUMNS, ENTRY_SCHEMA, LOOKUP_SCHEMA
 from pyspark.sql import types as T
 
-_TOKEN_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+TOKEN_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
 def _clean_select(schema: T.StructType, source: str) -> str:
     parts = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
-            parts.append(f"CASE WHEN {f.name} IN ({_TOKEN_LIST}) THEN NULL ELSE {f.name} END AS {f.name}")
+            parts.append(f"CASE WHEN {f.name} IN ({TOKEN_LIST_SQL}) THEN NULL ELSE {f.name} END AS {f.name}")
         elif isinstance(f.dataType, T.DoubleType):
             parts.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
         else:
