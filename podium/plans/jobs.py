@@ -9,12 +9,24 @@ together live in :mod:`podium.plans.analyses`, :mod:`podium.plans.entry_analyses
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E
 from podium.plans import profiling as R
 from podium.plans import quality as Q
-from podium.sources.tables import clean_entries, clean_lookup, read_entries, read_lookup
+from podium.plans import pipeline
+from podium.runtime import new_work_dir
+from podium.schemas import SOURCE_FILES_SCHEMA
+from podium.sources import catalog, landing
+from podium.sources.tables import (
+    clean_entries,
+    clean_lookup,
+    read_entries,
+    read_lookup,
+    read_source_files,
+)
+from podium.streaming import incremental
 
 
 def denormalized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,3 +193,114 @@ def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def preview_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.entry_preview(read_entries(spark, tables_dir))
+
+
+def _spread(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def ingest_entry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_entry_files(read_source_files(spark, tables_dir), spread=_spread(spark))
+
+
+def ingest_lookup_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_lookup_file(read_source_files(spark, tables_dir))
+
+
+def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.ingest_file_report(read_source_files(spark, tables_dir), spread=_spread(spark))
+
+
+def entry_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.infer_entry_file_types(read_source_files(spark, tables_dir), spread=_spread(spark))
+
+
+def build_denormalized_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save denormalized in a new folder of the shared folder; returns the saved table."""
+    return pipeline.build_denormalized_table(
+        spark,
+        read_entries(spark, tables_dir),
+        read_lookup(spark, tables_dir),
+        new_work_dir(spark, pipeline.DENORMALIZED_TABLE),
+    )
+
+
+def build_attributes_medals_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save attributes_medals in a new folder of the shared folder; returns the saved table."""
+    return pipeline.build_attributes_medals_table(
+        spark, denormalized(spark, tables_dir), new_work_dir(spark, pipeline.ATTRIBUTES_MEDALS_TABLE)
+    )
+
+
+def files_to_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files to both saved study tables; returns the saved denormalized table."""
+    tables = pipeline.files_to_study_tables(
+        spark, read_source_files(spark, tables_dir), new_work_dir(spark, "study"), spread=_spread(spark)
+    )
+    return tables.denormalized
+
+
+SAVED_ENTRIES_TABLE = "athlete_events_saved"
+
+
+def replace_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save recent entries, drop the table, then save all entries to the same
+    name and path; the table then holds exactly the last save."""
+    path = new_work_dir(spark, SAVED_ENTRIES_TABLE)
+    entries = read_entries(spark, tables_dir)
+    catalog.save_table(entries.where(F.col("Year") >= 2000), SAVED_ENTRIES_TABLE, path)
+    catalog.drop_table(spark, SAVED_ENTRIES_TABLE)
+    catalog.save_table(entries, SAVED_ENTRIES_TABLE, path)
+    return catalog.table_scan(spark, SAVED_ENTRIES_TABLE)
+
+
+def list_saved_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the entry and lookup tables as views and list the default namespace."""
+    catalog.temp_view(clean_entries(spark, tables_dir), "athlete_events")
+    catalog.temp_view(clean_lookup(spark, tables_dir), "noc_regions")
+    return catalog.show_tables(spark, "default")
+
+
+SAVED_LOOKUP_TABLE = "noc_regions_saved"
+
+
+def drop_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the lookup as a table, drop it twice (the second drop is a no-op)
+    and return the rows its remaining files still hold."""
+    path = new_work_dir(spark, SAVED_LOOKUP_TABLE)
+    catalog.save_table(clean_lookup(spark, tables_dir), SAVED_LOOKUP_TABLE, path)
+    catalog.drop_table(spark, SAVED_LOOKUP_TABLE)
+    catalog.drop_table(spark, SAVED_LOOKUP_TABLE)
+    return spark.read.parquet(path)
+
+
+# Medal entries per season and colour since a given year, over the session views.
+MEDALS_BY_SEASON_SQL = """
+SELECT e.Season, e.Medal, count(*) AS entry_count, count(DISTINCT e.NOC) AS nation_count
+FROM athlete_events e
+WHERE e.Medal IS NOT NULL AND e.Year >= :since
+GROUP BY e.Season, e.Medal
+"""
+
+
+def run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register the normalized tables as views and run parameterized SQL over them."""
+    catalog.temp_view(clean_entries(spark, tables_dir), "athlete_events")
+    catalog.temp_view(clean_lookup(spark, tables_dir), "noc_regions")
+    return catalog.sql_query(spark, MEDALS_BY_SEASON_SQL, {"since": 1960})
+
+
+def incremental_entry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landed-file listing through the exactly-once ingest, then
+    restart it once on the same checkpoint (which must add nothing), and
+    return every ingested row."""
+    work = new_work_dir(spark, "ingest")
+    for _ in range(2):
+        listing = (
+            spark.readStream.schema(SOURCE_FILES_SCHEMA)
+            .option("pathGlobFilter", "source_files.parquet")
+            .parquet(tables_dir)
+        )
+        query = incremental.start_entry_ingest(listing, f"{work}/out", f"{work}/checkpoint")
+        query.awaitTermination()
+    return incremental.ingested_entries(spark, f"{work}/out")
