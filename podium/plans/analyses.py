@@ -100,7 +100,7 @@ modes AS (SELECT Year, Sex, players AS mode_players FROM (
 SELECT max(s.players) AS max_players, min(s.players) AS min_players, round(avg(s.players), 0) AS avg_players,
        any_value(m.mode_players) AS mode_players, count(s.NOC) AS nation_count, s.Year, s.Sex
 FROM squads s JOIN modes m ON s.Year = m.Year AND s.Sex IS NOT DISTINCT FROM m.Sex
-GROUP BY s.Year, s.Sex ORDER BY s.Year, s.Sex"""
+GROUP BY s.Year, s.Sex ORDER BY s.Year, s.Sex NULLS FIRST"""
 
 
 def nations_per_sport(d: DataFrame, year: int = 1932) -> DataFrame:
@@ -134,12 +134,12 @@ def nations_per_sport_year(d: DataFrame, years: Sequence[int] | None = None) ->
 
 NATIONS_PER_SPORT_INTERWAR_SQL = (
     f"WITH {D_CTE} SELECT Sport, Year, count(DISTINCT NOC) AS nation_count FROM d "
-    "WHERE Year IN (1928, 1932, 1936) GROUP BY Sport, Year ORDER BY Sport, Year"
+    "WHERE Year IN (1928, 1932, 1936) GROUP BY Sport, Year ORDER BY Sport NULLS FIRST, Year"
 )
 
 NATIONS_PER_SPORT_YEAR_SQL = (
     f"WITH {D_CTE} SELECT Sport, Year, count(DISTINCT NOC) AS nation_count FROM d "
-    "GROUP BY Sport, Year ORDER BY Sport, Year"
+    "GROUP BY Sport, Year ORDER BY Sport NULLS FIRST, Year"
 )
 
 

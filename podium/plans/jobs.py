@@ -243,6 +243,10 @@ def files_to_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 SAVED_ENTRIES_TABLE = "athlete_events_saved"
 
 
+# What the replaced table holds in the end: the entry table, unchanged.
+REPLACE_SAVED_TABLE_SQL = "SELECT * FROM athlete_events"
+
+
 def replace_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save recent entries, drop the table, then save all entries to the same
     name and path; the table then holds exactly the last save."""
