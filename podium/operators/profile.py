@@ -95,8 +95,8 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     Each pair uses only the rows where both of its values are present, so no
     row is dropped for the whole table. NULL when a pair has fewer than two
     such rows or a column is constant over them. One aggregate computes the
-    upper triangle (co-moment sums, numerically stable) and the result
-    mirrors it; the diagonal is exactly 1.0 where defined.
+    upper triangle (streaming central moments, numerically stable) and the
+    result mirrors it; the diagonal is exactly 1.0 where defined.
     """
     names = _numeric_names(df, cols)
     clean = numeric_columns(df.select(*names)).select(*[F.col(c).cast("double").alias(c) for c in names])
@@ -104,19 +104,25 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     for i, a in enumerate(names):
         for j in range(i, len(names)):
             b = names[j]
+            ca, cb = F.col(a), F.col(b)
+            if i == j:
+                aggs.append(F.var_pop(ca).alias(f"__vx_{i}_{j}"))
+                continue
+            # Central moments over the rows where both values are present.
             aggs += [
-                F.regr_sxy(F.col(b), F.col(a)).alias(f"__sxy_{i}_{j}"),
-                F.regr_sxx(F.col(b), F.col(a)).alias(f"__sxx_{i}_{j}"),
-                F.regr_syy(F.col(b), F.col(a)).alias(f"__syy_{i}_{j}"),
+                F.covar_pop(ca, cb).alias(f"__cxy_{i}_{j}"),
+                F.var_pop(F.when(cb.isNotNull(), ca)).alias(f"__vx_{i}_{j}"),
+                F.var_pop(F.when(ca.isNotNull(), cb)).alias(f"__vy_{i}_{j}"),
             ]
     sums = clean.agg(*aggs)
 
     def corr(i: int, j: int) -> Column:
         lo, hi = min(i, j), max(i, j)
-        sxy, sxx, syy = (F.col(f"__{s}_{lo}_{hi}") for s in ("sxy", "sxx", "syy"))
+        vx = F.col(f"__vx_{lo}_{hi}")
         if lo == hi:
-            return F.when(sxx > 0, F.lit(1.0))
-        return F.when((sxx > 0) & (syy > 0), F.try_divide(sxy, F.sqrt(sxx * syy)))
+            return F.when(vx > 0, F.lit(1.0))
+        cxy, vy = F.col(f"__cxy_{lo}_{hi}"), F.col(f"__vy_{lo}_{hi}")
+        return F.when((vx > 0) & (vy > 0), F.try_divide(cxy, F.sqrt(vx * vy)))
 
     return _rows_from_structs(
         sums,

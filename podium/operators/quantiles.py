@@ -53,23 +53,27 @@ def exact_quantiles(
         F.percentile_approx(value, bounds, accuracy).alias("__bounds"),
     )
     # One row per key: the stats table is as small as the number of keys.
-    tagged = values.join(F.broadcast(stats), key).select(
-        key,
-        F.inline(
-            F.filter(
-                F.transform(
-                    F.sequence(F.lit(0), F.lit(k - 1)),
-                    lambda i: F.struct(
-                        i.alias("pidx"),
-                        F.when(
-                            F.col(value) >= F.element_at("__bounds", i + 1), F.col(value)
-                        ).alias("v"),
-                        (F.col(value) <= F.element_at("__bounds", i + k + 1)).alias("keep"),
-                    ),
-                ),
-                lambda s: s["keep"],
-            )
-        ),
+    # Per probability i: v is the value inside the window, NULL below it;
+    # rows above the window are dropped. Plain arrays, no lambdas, so the
+    # step stays in generated code.
+    tagged = (
+        values.join(F.broadcast(stats), key)
+        .select(
+            key,
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(i).alias("pidx"),
+                            F.when(F.col(value) >= F.col("__bounds")[i], F.col(value)).alias("v"),
+                            (F.col(value) <= F.col("__bounds")[i + k]).alias("keep"),
+                        )
+                        for i in range(k)
+                    ]
+                )
+            ),
+        )
+        .where(F.col("keep"))
     )
     # (key, pidx, v): v NULL gathers the values below the window.
     freq = tagged.groupBy(key, "pidx", "v").agg(F.count(F.lit(1)).alias("__cnt"))
