@@ -7,14 +7,16 @@ values. The method here is exact and keeps every step bounded:
 1. One pass: per key, the count ``n`` and approximate quantiles just below
    and just above each wanted probability (a mergeable sketch, fixed memory).
    The exact order statistics needed lie between these two bounds.
-2. One pass: each value is tagged, per probability, as below the window or
-   inside it; values inside are counted per distinct value. The partial
-   aggregate collapses the "below" rows to one count per task.
+2. One pass: each value is tagged, per probability, as below, inside or
+   above the window; values inside are counted per distinct value, and each
+   outside side is summarised by its count and its value nearest the
+   window (the partial aggregate collapses those to one row per task).
 3. A running sum over the distinct values inside each window (a window
    partitioned by key and probability, holding only about
    ``2 * margin * n`` rows, fewer after collapsing repeats) gives each
    value's rank range, from which the two order statistics around
-   ``p * (n - 1)`` are read and interpolated linearly.
+   ``p * (n - 1)`` are read and interpolated linearly. The nearest values
+   outside cover the one rank a small sample's window can miss.
 
 If the sketch ever misses its error bound, the query fails loudly instead of
 returning a wrong quantile.
@@ -53,30 +55,31 @@ def exact_quantiles(
         F.percentile_approx(value, bounds, accuracy).alias("__bounds"),
     )
     # One row per key: the stats table is as small as the number of keys.
-    # Per probability i: v is the value inside the window, NULL below it;
-    # rows above the window are dropped. Plain arrays, no lambdas, so the
+    # Per probability i, each value falls below (side 0), inside (side 1) or
+    # above (side 2) the window [lo_i, hi_i]. Plain arrays, no lambdas, so the
     # step stays in generated code.
-    tagged = (
-        values.join(F.broadcast(stats), key)
-        .select(
-            key,
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("pidx"),
-                            F.when(F.col(value) >= F.col("__bounds")[i], F.col(value)).alias("v"),
-                            (F.col(value) <= F.col("__bounds")[i + k]).alias("keep"),
-                        )
-                        for i in range(k)
-                    ]
-                )
-            ),
+    def side(i: int):
+        return (
+            F.when(F.col(value) < F.col("__bounds")[i], F.lit(0))
+            .when(F.col(value) <= F.col("__bounds")[i + k], F.lit(1))
+            .otherwise(F.lit(2))
         )
-        .where(F.col("keep"))
+
+    tagged = values.join(F.broadcast(stats), key).select(
+        key,
+        F.col(value).alias("__value"),
+        F.inline(F.array(*[F.struct(F.lit(i).alias("pidx"), side(i).alias("side")) for i in range(k)])),
+    )
+    # Inside the window: one row per distinct value. Outside: one row per side
+    # holding its count, its largest value (below) and smallest value (above);
+    # the partial aggregate collapses those to one row per task.
+    freq = tagged.groupBy(
+        key, "pidx", "side", F.when(F.col("side") == 1, F.col("__value")).alias("v")
+    ).agg(
+        F.count(F.lit(1)).alias("__cnt"),
+        F.min("__value").alias("__min"),
+        F.max("__value").alias("__max"),
     )
-    # (key, pidx, v): v NULL gathers the values below the window.
-    freq = tagged.groupBy(key, "pidx", "v").agg(F.count(F.lit(1)).alias("__cnt"))
 
     targets = stats.select(
         key,
@@ -89,7 +92,7 @@ def exact_quantiles(
 
     window = (
         Window.partitionBy(key, "pidx")
-        .orderBy(F.col("v").asc_nulls_first())
+        .orderBy("side", "v")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ranked = freq.withColumn("__end", F.sum("__cnt").over(window)).withColumn(
@@ -98,8 +101,14 @@ def exact_quantiles(
     ranked = ranked.join(F.broadcast(targets), [key, "pidx"])
 
     def value_at(rank: str):
-        hit = (F.col("__start") <= F.col(rank)) & (F.col(rank) < F.col("__end"))
-        return F.max(F.when(hit & F.col("v").isNotNull(), F.col("v")))
+        r = F.col(rank)
+        hit = (F.col("__start") <= r) & (r < F.col("__end"))
+        known = (
+            F.when(F.col("side") == 1, F.col("v"))
+            .when((F.col("side") == 0) & (r == F.col("__end") - 1), F.col("__max"))
+            .when((F.col("side") == 2) & (r == F.col("__start")), F.col("__min"))
+        )
+        return F.max(F.when(hit, known))
 
     picked = ranked.groupBy(key, "pidx", "__n", "__pos", "__r0").agg(
         value_at("__r0").alias("__v0"), value_at("__r1").alias("__v1")
