@@ -15,9 +15,10 @@ import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.schemas import ENTRY_COLUMNS
+from podium.schemas import ENTRY_COLUMNS, SOURCE_FILES_SCHEMA
 from podium.sources import landing
 
 log = logging.getLogger(__name__)
@@ -86,9 +87,11 @@ def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     Paths are cut to start at the folder's last segment (``landing/...``) so
     the prefix rules match both landed folders and stored listings.
     """
-    from pyspark.sql import functions as F
-
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(SOURCE_FILES_SCHEMA)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = landing_dir.rstrip("/")
