@@ -19,9 +19,11 @@ from podium.plans import pipeline
 from podium.runtime import new_work_dir
 from podium.schemas import SOURCE_FILES_SCHEMA
 from podium.sources import catalog, landing
+from podium.functions.missing import normalize_missing
 from podium.sources.tables import (
     clean_entries,
     clean_lookup,
+    raw_in,
     read_entries,
     read_lookup,
     read_source_files,
@@ -31,7 +33,13 @@ from podium.streaming import incremental
 
 def denormalized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries joined to the committee lookup (the table other jobs call d)."""
-    return A.denormalize(read_entries(spark, tables_dir), read_lookup(spark, tables_dir))
+    return _d(spark, tables_dir)
+
+
+def _d(spark: SparkSession, tables_dir: str, *entry_conditions) -> DataFrame:
+    """d over the entries passing raw-column conditions that the analysis
+    applies anyway; stating them on the raw table lets the scan skip data."""
+    return A.denormalize(read_entries(spark, tables_dir, *entry_conditions), read_lookup(spark, tables_dir))
 
 
 def physique_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +47,13 @@ def physique_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.attributes_medals(denormalized(spark, tables_dir))
 
 
+def _physique_of(spark: SparkSession, tables_dir: str, sports, sex: str | None = None) -> DataFrame:
+    # Grouping is by (Medal, Sport, Sex), so rows of other sports or sexes
+    # cannot change the selected groups.
+    conditions = [raw_in("Sport", sports)] + ([raw_in("Sex", [sex])] if sex else [])
+    return A.attributes_medals(_d(spark, tables_dir, *conditions))
+
+
 def refugee_team_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.team_entries(denormalized(spark, tables_dir))
 
@@ -48,7 +63,7 @@ def refugee_team_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def football_squad_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.squad_sizes(denormalized(spark, tables_dir))
+    return A.squad_sizes(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT])))
 
 
 def nations_per_sport_1932(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,27 +79,27 @@ def nations_per_sport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def football_team_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.team_medals(denormalized(spark, tables_dir))
+    return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT])))
 
 
 def football_team_medals_men(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.team_medals(denormalized(spark, tables_dir), sex="M")
+    return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT]), raw_in("Sex", ["M"])), sex="M")
 
 
 def football_team_medals_women(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.team_medals(denormalized(spark, tables_dir), sex="F")
+    return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT]), raw_in("Sex", ["F"])), sex="F")
 
 
 def physique_men(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.physique(physique_table(spark, tables_dir), sex="M")
+    return A.physique(_physique_of(spark, tables_dir, A.PHYSIQUE_SPORTS, "M"), sex="M")
 
 
 def physique_women(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.physique(physique_table(spark, tables_dir), sex="F")
+    return A.physique(_physique_of(spark, tables_dir, A.PHYSIQUE_SPORTS, "F"), sex="F")
 
 
 def physique_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.physique_labelled(physique_table(spark, tables_dir))
+    return A.physique_labelled(_physique_of(spark, tables_dir, A.LABELLED_SPORTS))
 
 
 def gold_leaderboard_2000_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +107,7 @@ def gold_leaderboard_2000_2016(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def medal_table_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.medal_table_by_region(denormalized(spark, tables_dir))
+    return A.medal_table_by_region(_d(spark, tables_dir, raw_in("Medal", A.COLOURS)))
 
 
 def attributes_medals_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,11 +115,12 @@ def attributes_medals_by_athlete(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def medal_table_by_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.medal_table_by_nation(clean_entries(spark, tables_dir))
+    return E.medal_table_by_nation(normalize_missing(read_entries(spark, tables_dir, raw_in("Medal", E.COLOURS))))
 
 
 def gold_medals_by_event_2000_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.gold_medals_by_event(clean_entries(spark, tables_dir), 2000, 2016)
+    gold = read_entries(spark, tables_dir, raw_in("Medal", ["Gold"]))
+    return E.gold_medals_by_event(normalize_missing(gold), 2000, 2016)
 
 
 def edition_size(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +128,9 @@ def edition_size(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def editions_without_football(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return E.editions_without_football(clean_entries(spark, tables_dir))
+    # Only Summer rows decide the answer.
+    summer = read_entries(spark, tables_dir, raw_in("Season", ["Summer"]))
+    return E.editions_without_football(normalize_missing(summer))
 
 
 def women_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,9 +7,12 @@ prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from podium.functions.missing import normalize_missing
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from podium.functions.missing import MISSING_TOKENS, normalize_missing
 from podium.schemas import ENTRY_COLUMNS, LOOKUP_COLUMNS, SOURCE_FILES_SCHEMA
 
 
@@ -17,9 +20,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw entry table, columns in their declared order."""
-    return spark.read.parquet(table_path(tables_dir, "athlete_events")).select(*ENTRY_COLUMNS)
+def read_entries(spark: SparkSession, tables_dir: str, *conditions: Column) -> DataFrame:
+    """The raw entry table, columns in their declared order.
+
+    ``conditions`` (see :func:`raw_in`) filter the raw columns, so Spark can
+    push them into the Parquet scan; a filter on a normalized column cannot
+    be pushed, because normalizing wraps the column in an expression.
+    """
+    df = spark.read.parquet(table_path(tables_dir, "athlete_events")).select(*ENTRY_COLUMNS)
+    for condition in conditions:
+        df = df.where(condition)
+    return df
+
+
+def raw_in(column: str, values: Sequence[str]) -> Column:
+    """``column IN values`` on the raw column, for values that are not missing
+    tokens. Then it selects exactly the rows whose normalized value is one of
+    ``values``, so it can run before normalizing and reach the scan.
+    """
+    values = list(values)
+    tokens = [v for v in values if v in MISSING_TOKENS]
+    if tokens:
+        raise ValueError(f"missing-value tokens cannot be matched before normalizing: {tokens}")
+    return F.col(column) == F.lit(values[0]) if len(values) == 1 else F.col(column).isin(values)
 
 
 def read_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
