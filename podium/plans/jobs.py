@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E
+from podium.plans import model as M
 from podium.plans import profiling as R
+from podium.plans import warehouse as W
 from podium.plans import quality as Q
 from podium.plans import pipeline
 from podium.runtime import new_work_dir
@@ -326,3 +328,15 @@ def incremental_entry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         query = incremental.start_entry_ingest(listing, f"{work}/out", f"{work}/checkpoint")
         query.awaitTermination()
     return incremental.ingested_entries(spark, f"{work}/out")
+
+
+def medal_winner_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on earlier Games, return medal probabilities for the held-out recent Games."""
+    return M.train_medal_model(clean_entries(spark, tables_dir)).holdout_predictions
+
+
+def normalized_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save athlete, Games, event, committee and entry tables; return their row counts."""
+    return W.save_warehouse(
+        spark, clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir), new_work_dir(spark, "warehouse")
+    )
