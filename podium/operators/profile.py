@@ -153,16 +153,10 @@ def _long_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _column_skeleton(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per listed column (the global aggregate always yields a row)."""
-    one = df.agg(F.count(F.lit(1)).alias("__rows"))
-    return one.select(F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
-
-
 def _quartiles(df: DataFrame, names: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
     long = _long_values(df, names)
     if exact:
-        q = exact_quantiles(long, "column_name", "value", QUARTILES, accuracy)
+        q = exact_quantiles(long, "column_name", "value", QUARTILES, accuracy, few_keys=True)
         q = q.select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     else:
         approx = long.groupBy("column_name").agg(
@@ -174,41 +168,69 @@ def _quartiles(df: DataFrame, names: Sequence[str], exact: bool, accuracy: int)
             F.element_at("__q", 2).alias("median"),
             F.element_at("__q", 3).alias("q3"),
         )
-    return q.withColumn("__iqr", F.col("q3") - F.col("q1")).select(
-        "column_name",
-        "q1",
-        "median",
-        "q3",
-        (F.col("q1") - WHISKER_REACH * F.col("__iqr")).alias("lower_fence"),
-        (F.col("q3") + WHISKER_REACH * F.col("__iqr")).alias("upper_fence"),
-    )
+    return q
+
+
+def _fences(df: DataFrame, names: Sequence[str], exact: bool, accuracy: int) -> dict:
+    """column -> (q1, median, q3, lower_fence, upper_fence).
+
+    One row per column comes back to the driver (bounded by the schema, not
+    the data), so the next pass can use the fences as literals: no join and
+    no recomputation of the quartile plan.
+    """
+    out = {}
+    for row in _quartiles(df, names, exact, accuracy).collect():
+        iqr = row.q3 - row.q1
+        out[row.column_name] = (
+            row.q1, row.median, row.q3, row.q1 - WHISKER_REACH * iqr, row.q3 + WHISKER_REACH * iqr
+        )
+    return out
+
+
+def _present(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _box_stats(df: DataFrame, cols, exact: bool, accuracy: int) -> DataFrame:
     names = _numeric_names(df, cols)
-    fences = _quartiles(df, names, exact, accuracy)
-    value = F.col("value")
-    # The fences table has one row per column, so broadcasting it is bounded.
-    reach = (
-        _long_values(df, names)
-        .join(F.broadcast(fences.select("column_name", "lower_fence", "upper_fence")), "column_name")
-        .groupBy("column_name")
-        .agg(
-            F.min(F.when(value >= F.col("lower_fence"), value)).alias("__low"),
-            F.max(F.when(value <= F.col("upper_fence"), value)).alias("__high"),
-            count_where((value < F.col("lower_fence")) | (value > F.col("upper_fence"))).alias("outlier_count"),
+    fences = _fences(df, names, exact, accuracy)
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(names):
+        if c not in fences:
+            continue
+        _, _, _, low, high = fences[c]
+        x = _present(c)
+        aggs += [
+            F.min(F.when(x >= F.lit(low), x)).alias(f"__low{i}"),
+            F.max(F.when(x <= F.lit(high), x)).alias(f"__high{i}"),
+            count_where((x < F.lit(low)) | (x > F.lit(high))).alias(f"__out{i}"),
+        ]
+    reach = df.agg(*aggs)
+
+    def row(i: int, c: str) -> Column:
+        if c not in fences:
+            return F.struct(
+                F.lit(c).alias("column_name"),
+                *[_null_double().alias(n) for n in ("q1", "median", "q3", "whisker_low", "whisker_high")],
+                F.lit(None).cast("bigint").alias("outlier_count"),
+            )
+        q1, median, q3, _, _ = fences[c]
+        return F.struct(
+            F.lit(c).alias("column_name"),
+            F.lit(q1).cast("double").alias("q1"),
+            F.lit(median).cast("double").alias("median"),
+            F.lit(q3).cast("double").alias("q3"),
+            F.least(F.col(f"__low{i}"), F.lit(q1)).cast("double").alias("whisker_low"),
+            F.greatest(F.col(f"__high{i}"), F.lit(q3)).cast("double").alias("whisker_high"),
+            F.col(f"__out{i}").alias("outlier_count"),
         )
-    )
-    joined = _column_skeleton(df, names).join(fences, "column_name", "left").join(reach, "column_name", "left")
-    return joined.select(
-        "column_name",
-        "q1",
-        "median",
-        "q3",
-        F.least(F.col("__low"), F.col("q1")).alias("whisker_low"),
-        F.greatest(F.col("__high"), F.col("q3")).alias("whisker_high"),
-        "outlier_count",
-    )
+
+    return _rows_from_structs(reach, [row(i, c) for i, c in enumerate(names)])
 
 
 def box_stats(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
@@ -224,19 +246,23 @@ def box_stats(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int =
 
 def box_stats_approx(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """As :func:`box_stats` with sketch quartiles (rank error about n/accuracy):
-    one bounded-memory pass instead of three."""
+    one bounded-memory pass for the quartiles instead of three."""
     return _box_stats(df, cols, exact=False, accuracy=accuracy)
 
 
 def box_outliers(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """(column_name, value, occurrences) for values strictly outside the box-plot fences."""
     names = _numeric_names(df, cols)
-    fences = _quartiles(df, names, exact=True, accuracy=accuracy)
+    fences = _fences(df, names, exact=True, accuracy=accuracy)
     value = F.col("value")
+    outside = F.lit(False)
+    for c, (_, _, _, low, high) in fences.items():
+        outside = F.when(F.col("column_name") == F.lit(c), (value < F.lit(low)) | (value > F.lit(high))).otherwise(
+            outside
+        )
     return (
-        _long_values(df, names)
-        .join(F.broadcast(fences.select("column_name", "lower_fence", "upper_fence")), "column_name")
-        .where((value < F.col("lower_fence")) | (value > F.col("upper_fence")))
+        _long_values(df, list(fences))
+        .where(outside)
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )

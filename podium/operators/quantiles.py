@@ -38,14 +38,20 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
+    few_keys: bool = False,
 ) -> DataFrame:
     """Per key: ``n`` and one column ``q0, q1, ...`` per probability.
 
     ``values`` holds (key, value) rows with non-NULL, non-NaN doubles. The
     quantile at p interpolates linearly between the sorted values at
     positions floor(p*(n-1)) and the next one (NumPy's default). Keys without
-    values do not appear.
+    values do not appear. ``few_keys`` states that the number of keys is
+    small and bounded (such as one per column of a table): the per-key
+    statistics are then read once and used as literals; otherwise Spark
+    joins them by key.
     """
+
+
     k = len(probs)
     margin = 4.0 / accuracy
     bounds = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
@@ -54,18 +60,42 @@ def exact_quantiles(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx(value, bounds, accuracy).alias("__bounds"),
     )
-    # One row per key: the stats table is as small as the number of keys.
+    if few_keys:
+        # A handful of rows: read them once and pass the window bounds on as
+        # literals, so the sketch pass is not repeated for each later use.
+        known = stats.collect()
+        if not known:
+            return values.sparkSession.createDataFrame(
+                [], f"{key} {values.schema[key].dataType.simpleString()}, n bigint, "
+                + ", ".join(f"q{i} double" for i in range(k))
+            )
+        stats = values.sparkSession.createDataFrame(known, stats.schema)
+
+        def bound(j: int):
+            expr = None
+            for row in known:
+                hit = F.col(key) == F.lit(row[key])
+                expr = F.when(hit, F.lit(row["__bounds"][j])) if expr is None else expr.when(hit, F.lit(row["__bounds"][j]))
+            return expr
+
+        with_bounds = values
+    else:
+        with_bounds = values.join(stats, key)
+
+        def bound(j: int):
+            return F.col("__bounds")[j]
+
     # Per probability i, each value falls below (side 0), inside (side 1) or
     # above (side 2) the window [lo_i, hi_i]. Plain arrays, no lambdas, so the
     # step stays in generated code.
     def side(i: int):
         return (
-            F.when(F.col(value) < F.col("__bounds")[i], F.lit(0))
-            .when(F.col(value) <= F.col("__bounds")[i + k], F.lit(1))
+            F.when(F.col(value) < bound(i), F.lit(0))
+            .when(F.col(value) <= bound(i + k), F.lit(1))
             .otherwise(F.lit(2))
         )
 
-    tagged = values.join(F.broadcast(stats), key).select(
+    tagged = with_bounds.select(
         key,
         F.col(value).alias("__value"),
         F.inline(F.array(*[F.struct(F.lit(i).alias("pidx"), side(i).alias("side")) for i in range(k)])),
@@ -98,7 +128,7 @@ def exact_quantiles(
     ranked = freq.withColumn("__end", F.sum("__cnt").over(window)).withColumn(
         "__start", F.col("__end") - F.col("__cnt")
     )
-    ranked = ranked.join(F.broadcast(targets), [key, "pidx"])
+    ranked = ranked.join(F.broadcast(targets) if few_keys else targets, [key, "pidx"])
 
     def value_at(rank: str):
         r = F.col(rank)
