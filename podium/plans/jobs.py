@@ -278,10 +278,16 @@ def replace_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.table_scan(spark, SAVED_ENTRIES_TABLE)
 
 
+# Session view names of the normalized tables, chosen not to shadow views a
+# caller may already have under the tables' own names.
+ENTRIES_VIEW = "games_entries"
+LOOKUP_VIEW = "games_lookup"
+
+
 def list_saved_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the entry and lookup tables as views and list the default namespace."""
-    catalog.temp_view(clean_entries(spark, tables_dir), "athlete_events")
-    catalog.temp_view(clean_lookup(spark, tables_dir), "noc_regions")
+    catalog.temp_view(clean_entries(spark, tables_dir), ENTRIES_VIEW)
+    catalog.temp_view(clean_lookup(spark, tables_dir), LOOKUP_VIEW)
     return catalog.show_tables(spark, "default")
 
 
@@ -301,7 +307,7 @@ def drop_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Medal entries per season and colour since a given year, over the session views.
 MEDALS_BY_SEASON_SQL = """
 SELECT e.Season, e.Medal, count(*) AS entry_count, count(DISTINCT e.NOC) AS nation_count
-FROM athlete_events e
+FROM games_entries e
 WHERE e.Medal IS NOT NULL AND e.Year >= :since
 GROUP BY e.Season, e.Medal
 """
@@ -309,8 +315,8 @@ GROUP BY e.Season, e.Medal
 
 def run_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the normalized tables as views and run parameterized SQL over them."""
-    catalog.temp_view(clean_entries(spark, tables_dir), "athlete_events")
-    catalog.temp_view(clean_lookup(spark, tables_dir), "noc_regions")
+    catalog.temp_view(clean_entries(spark, tables_dir), ENTRIES_VIEW)
+    catalog.temp_view(clean_lookup(spark, tables_dir), LOOKUP_VIEW)
     return catalog.sql_query(spark, MEDALS_BY_SEASON_SQL, {"since": 1960})
 
 
