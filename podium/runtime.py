@@ -8,7 +8,6 @@ fresh folder of its own under the system temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,12 +36,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     The folder is not created here: writers create it on first use.
     """
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """A filesystem path for a ``file:`` URI, used only for local folders."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_locally(path: str) -> bool:
-    return os.path.exists(local_path(path))
