@@ -208,3 +208,34 @@ GAMES_WITH_SEVERAL_CITIES_SQL = f"""WITH {ENTRIES_CTE},
 p AS (SELECT DISTINCT Games, City FROM entries WHERE Games IS NOT NULL AND City IS NOT NULL)
 SELECT Games, count(*) AS city_count, list_sort(list(City)) AS cities FROM p
 GROUP BY Games HAVING count(*) >= 2"""
+
+
+def athlete_careers(entries: DataFrame) -> DataFrame:
+    """Per athlete ID: first and last Games year, Games attended, entries and
+    medals won (a medal being a distinct Games, event and colour).
+
+    Rows without an ID are left out. The two distinct counts share one
+    expanded aggregation with map-side partials, so an athlete with very many
+    entries costs one partial row per task.
+    """
+    medal = F.when(F.col("Medal").isin(list(COLOURS)), F.struct("Games", "Event", "Medal"))
+    return (
+        entries.where(F.col("ID").isNotNull())
+        .groupBy("ID")
+        .agg(
+            F.min("Year").alias("first_year"),
+            F.max("Year").alias("last_year"),
+            F.count_distinct("Games").alias("games_count"),
+            F.count(F.lit(1)).alias("entry_count"),
+            F.count_distinct(medal).alias("medal_count"),
+        )
+    )
+
+
+ATHLETE_CAREERS_SQL = f"""WITH {ENTRIES_CTE},
+m AS (SELECT ID, count(*) AS medal_count FROM (
+  SELECT DISTINCT ID, Games, Event, Medal FROM entries WHERE ID IS NOT NULL AND Medal IN ('Gold', 'Silver', 'Bronze')) GROUP BY ID),
+c AS (SELECT ID, min(Year) AS first_year, max(Year) AS last_year, count(DISTINCT Games) AS games_count,
+             count(*) AS entry_count FROM entries WHERE ID IS NOT NULL GROUP BY ID)
+SELECT c.ID, first_year, last_year, games_count, entry_count, coalesce(m.medal_count, 0) AS medal_count
+FROM c LEFT JOIN m ON c.ID = m.ID"""

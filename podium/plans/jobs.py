@@ -346,3 +346,8 @@ def normalized_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return W.save_warehouse(
         spark, clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir), new_work_dir(spark, "warehouse")
     )
+
+
+def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete: span of years, Games attended, entries and distinct medals."""
+    return E.athlete_careers(clean_entries(spark, tables_dir))
