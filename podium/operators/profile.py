@@ -94,48 +94,54 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
 
     Each pair uses only the rows where both of its values are present, so no
     row is dropped for the whole table. NULL when a pair has fewer than two
-    such rows or a column is constant over them. One aggregate computes the
-    upper triangle (streaming central moments, numerically stable) and the
-    result mirrors it; the diagonal is exactly 1.0 where defined.
+    such rows or a column is constant over them; the diagonal is exactly 1.0
+    where defined and the matrix is symmetric.
+
+    Every row yields one (pair, x, y) row per unordered pair, and three
+    streaming central moments are aggregated per pair. The aggregation
+    buffers stay small, so the pass runs in generated code however many
+    columns there are (one wide aggregate with a moment per pair would
+    exceed the field limit of code generation), and the partial aggregate
+    ships one row per pair per task.
     """
     names = _numeric_names(df, cols)
     clean = numeric_columns(df.select(*names)).select(*[F.col(c).cast("double").alias(c) for c in names])
-    aggs = []
-    for i, a in enumerate(names):
-        for j in range(i, len(names)):
-            b = names[j]
-            ca, cb = F.col(a), F.col(b)
-            if i == j:
-                aggs.append(F.var_pop(ca).alias(f"__vx_{i}_{j}"))
-                continue
-            # Central moments over the rows where both values are present.
-            aggs += [
-                F.covar_pop(ca, cb).alias(f"__cxy_{i}_{j}"),
-                F.var_pop(F.when(cb.isNotNull(), ca)).alias(f"__vx_{i}_{j}"),
-                F.var_pop(F.when(ca.isNotNull(), cb)).alias(f"__vy_{i}_{j}"),
-            ]
-    sums = clean.agg(*aggs)
-
-    def corr(i: int, j: int) -> Column:
-        lo, hi = min(i, j), max(i, j)
-        vx = F.col(f"__vx_{lo}_{hi}")
-        if lo == hi:
-            return F.when(vx > 0, F.lit(1.0))
-        cxy, vy = F.col(f"__cxy_{lo}_{hi}"), F.col(f"__vy_{lo}_{hi}")
-        return F.when((vx > 0) & (vy > 0), F.try_divide(cxy, F.sqrt(vx * vy)))
-
-    return _rows_from_structs(
-        sums,
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    index = {pair: k for k, pair in enumerate(pairs)}
+    per_pair = clean.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("pair"), F.col(names[i]).alias("x"), F.col(names[j]).alias("y"))
+                    for k, (i, j) in enumerate(pairs)
+                ]
+            )
+        )
+    ).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = per_pair.groupBy("pair").agg(
+        F.covar_pop("x", "y").alias("__cxy"), F.var_pop("x").alias("__vx"), F.var_pop("y").alias("__vy")
+    )
+    ordered = _rows_from_structs(
+        df.agg(F.count(F.lit(1)).alias("__rows")),
         [
             F.struct(
                 F.lit(a).alias("column_x"),
                 F.lit(b).alias("column_y"),
-                corr(i, j).cast("double").alias("correlation"),
+                F.lit(index[(min(i, j), max(i, j))]).alias("pair"),
+                F.lit(i == j).alias("__diagonal"),
             )
             for i, a in enumerate(names)
             for j, b in enumerate(names)
         ],
     )
+    vx, vy = F.col("__vx"), F.col("__vy")
+    correlation = F.when(F.col("__diagonal"), F.when(vx > 0, F.lit(1.0))).otherwise(
+        F.when((vx > 0) & (vy > 0), F.try_divide(F.col("__cxy"), F.sqrt(vx * vy)))
+    )
+    # One row per column pair: bounded by the schema, so broadcasting is safe.
+    return ordered.join(F.broadcast(moments), "pair", "left").select(
+        "column_x", "column_y", correlation.cast("double").alias("correlation")
+    )
 
 
 def _long_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
