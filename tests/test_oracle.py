@@ -77,3 +77,13 @@ def _folders():
 def test_job_matches_duckdb(spark, folder, job, sql):
     tables = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, tables), tables, sql, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_team_medals_split_by_sex(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    both = {tuple(r) for r in jobs.football_team_medals(spark, tables).collect()}
+    men = {tuple(r) for r in jobs.football_team_medals_men(spark, tables).collect()}
+    women = {tuple(r) for r in jobs.football_team_medals_women(spark, tables).collect()}
+    assert men == {r for r in both if r[1] == "M"}
+    assert women == {r for r in both if r[1] == "F"}
