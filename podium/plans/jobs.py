@@ -298,10 +298,10 @@ def drop_saved_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the lookup as a table, drop it twice (the second drop is a no-op)
     and return the rows its remaining files still hold."""
     path = new_work_dir(spark, SAVED_LOOKUP_TABLE)
-    catalog.save_table(clean_lookup(spark, tables_dir), SAVED_LOOKUP_TABLE, path)
+    version = catalog.save_table(clean_lookup(spark, tables_dir), SAVED_LOOKUP_TABLE, path)
     catalog.drop_table(spark, SAVED_LOOKUP_TABLE)
     catalog.drop_table(spark, SAVED_LOOKUP_TABLE)
-    return spark.read.parquet(path)
+    return spark.read.parquet(version)
 
 
 # Medal entries per season and colour since a given year, over the session views.
@@ -331,8 +331,7 @@ def incremental_entry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
             .option("pathGlobFilter", "source_files.parquet")
             .parquet(tables_dir)
         )
-        query = incremental.start_entry_ingest(listing, f"{work}/out", f"{work}/checkpoint")
-        query.awaitTermination()
+        incremental.start_entry_ingest(listing, f"{work}/out", f"{work}/checkpoint").await_termination()
     return incremental.ingested_entries(spark, f"{work}/out")
 
 

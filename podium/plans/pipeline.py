@@ -2,7 +2,8 @@
 
 ``denormalized`` holds every entry with its region and notes;
 ``attributes_medals`` the mean physique per medal, sport and sex. Both are
-saved as Parquet tables at caller-given paths, replacing earlier contents.
+saved as Parquet tables under caller-given paths; each save replaces what the
+table holds (see :func:`podium.sources.catalog.save_table`).
 Landed files are decoded once into a staging table, which cuts the lineage:
 a lost executor later on recomputes from the staged rows, not from the
 archives.
@@ -11,6 +12,7 @@ archives.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +64,17 @@ def files_to_study_tables(
 ) -> StudyTables:
     """Landed files to the two saved study tables.
 
-    1. Decode every entry file once into ``{work_dir}/staging`` (string rows
-       plus one status row per file).
+    1. Decode every entry file once into a new staging folder under
+       ``work_dir`` (string rows plus one status row per file).
     2. Type the entries, read the lookup file, join and save ``denormalized``
-       at ``{work_dir}/denormalized``.
+       under ``{work_dir}/denormalized``.
     3. Compute ``attributes_medals`` from the saved table (not from the
-       files again) and save it at ``{work_dir}/attributes_medals``.
+       files again) and save it under ``{work_dir}/attributes_medals``.
 
     Unreadable files are logged by path and returned; they do not stop the run.
     """
-    staging = f"{work_dir}/staging"
-    landing.decode_entry_files(files, spread=spread).write.mode("overwrite").parquet(staging)
+    staging = f"{work_dir}/staging-{uuid.uuid4().hex[:12]}"
+    landing.decode_entry_files(files, spread=spread).write.mode("errorifexists").parquet(staging)
     decoded = spark.read.parquet(staging)
 
     unreadable = landing.unreadable_files(decoded)

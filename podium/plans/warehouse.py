@@ -24,6 +24,11 @@ from podium.sources import catalog
 TABLES = ("athletes", "games", "events", "committees", "entries")
 
 
+def table_name(name: str) -> str:
+    """Catalog name of a warehouse table."""
+    return f"warehouse_{name}"
+
+
 def athletes(entries: DataFrame) -> DataFrame:
     return (
         entries.where(F.col("ID").isNotNull())
@@ -66,8 +71,9 @@ def entry_facts(entries: DataFrame) -> DataFrame:
 
 
 def save_warehouse(spark: SparkSession, entries: DataFrame, lookup: DataFrame, folder: str) -> DataFrame:
-    """Save the five tables under ``folder`` (replacing earlier contents) and
-    return (table_name, row_count) read back from what was saved."""
+    """Save the five tables under ``folder`` as catalog tables (see
+    :func:`table_name`) and return (table_name, row_count) read back from
+    what was saved."""
     built = {
         "athletes": athletes(entries),
         "games": games(entries),
@@ -77,10 +83,10 @@ def save_warehouse(spark: SparkSession, entries: DataFrame, lookup: DataFrame, f
     }
     for name, df in built.items():
         catalog.save_table(
-            df, f"warehouse_{name}", f"{folder}/{name}", partition_by=["Year"] if name == "entries" else None
+            df, table_name(name), f"{folder}/{name}", partition_by=["Year"] if name == "entries" else None
         )
     counts = [
-        spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.table(table_name(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         for name in TABLES

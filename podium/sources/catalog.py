@@ -2,11 +2,14 @@
 
 Thin, explicit wrappers over the catalog so that jobs name their side
 effects: register a view, run SQL, save a table at a caller-given path
-(replacing earlier contents), drop it, list what a namespace holds.
+(each save replacing what the table holds), drop it, list what a namespace
+holds.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -29,18 +32,32 @@ def save_table(
     name: str,
     path: str,
     partition_by: Sequence[str] | None = None,
-) -> None:
-    """Save ``df`` as an external Parquet table ``name`` stored at ``path``.
-
-    Replaces the table's rows and the contents of ``path``; succeeds whether
-    or not the table, or files of an earlier dropped table, already exist.
+) -> str:
+    """Save ``df`` as the external Parquet table ``name`` stored under ``path``.
+
+    Each save writes a new version folder below ``path`` and points the table
+    at it, so the table holds exactly the rows of the last save, and neither
+    an existing table nor files left by an earlier (possibly dropped) table
+    make it fail. Nothing under ``path`` is deleted: earlier versions stay
+    until their owner removes them. A managed table of the same name is
+    never dropped (that would delete its data); saving over one raises.
     ``partition_by`` lays the files out by those columns so later filters on
-    them skip whole folders.
+    them skip whole folders. Returns the version folder written.
     """
-    writer = df.write.format("parquet").mode("overwrite").option("path", path)
+    spark = df.sparkSession
+    version = f"{path.rstrip('/')}/v-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(version)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+        drop_table(spark, name)
+    spark.catalog.createTable(name, path=version, source="parquet")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+    return version
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

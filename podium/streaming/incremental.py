@@ -1,19 +1,18 @@
 """Ingest entry files as they land, each file exactly once, across restarts.
 
 A streaming source of landed files (Spark's ``binaryFile`` source over the
-landing folder, or any stream with ``path`` and ``content`` columns) feeds a
-``foreachBatch`` sink. The stream's checkpoint remembers which files each
-micro-batch covered. Each batch writes its rows to a folder named after its
-batch id, replacing that folder, so a batch that is re-run after a crash or a
-restart overwrites its own earlier attempt instead of appending twice.
-Unreadable files are written, by path, to a problems folder the same way.
+landing folder, or any stream with ``path`` and ``content`` columns) is
+decoded with the same decoder as batch ingestion. Two file sinks write the
+typed entry rows and the unreadable files. Each sink's checkpoint remembers
+which files every micro-batch covered, and its commit log records which
+output files belong to committed batches: a batch re-run after a crash or a
+restart never shows up twice to readers, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,27 +20,24 @@ from pyspark.sql.streaming import StreamingQuery
 from podium.schemas import ENTRY_COLUMNS, SOURCE_FILES_SCHEMA
 from podium.sources import landing
 
-log = logging.getLogger(__name__)
-
 ENTRIES_FOLDER = "entries"
 PROBLEMS_FOLDER = "problems"
 
 
-def _batch_writer(output_dir: str, prefix: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = landing.decode_entry_files(batch, prefix).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            landing.typed_entries(decoded).write.mode("overwrite").parquet(
-                f"{output_dir}/{ENTRIES_FOLDER}/batch_id={batch_id}"
-            )
-            problems = landing.unreadable_files(decoded)
-            problems.write.mode("overwrite").parquet(f"{output_dir}/{PROBLEMS_FOLDER}/batch_id={batch_id}")
-            for row in problems.collect():
-                log.warning("skipped unreadable file %s: %s", row["path"], row["problem"])
-        finally:
-            decoded.unpersist()
+@dataclass
+class EntryIngest:
+    """The running sink queries of one ingest."""
+
+    entries: StreamingQuery
+    problems: StreamingQuery
+
+    def await_termination(self) -> None:
+        self.entries.awaitTermination()
+        self.problems.awaitTermination()
 
-    return write_batch
+    def stop(self) -> None:
+        self.entries.stop()
+        self.problems.stop()
 
 
 def start_entry_ingest(
@@ -51,24 +47,34 @@ def start_entry_ingest(
     prefix: str = landing.ENTRIES_PREFIX,
     available_now: bool = True,
     processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start the ingest stream; returns the running query.
+) -> EntryIngest:
+    """Start the ingest; entries go to ``{output_dir}/entries`` and unreadable
+    files to ``{output_dir}/problems``.
 
     ``available_now`` processes what has landed and stops (run it on a
-    schedule); otherwise the query keeps running with ``processing_time``
-    triggers. Restarting with the same ``checkpoint_dir`` resumes where the
-    last committed batch ended.
+    schedule); otherwise the queries keep running with ``processing_time``
+    triggers. Restarting with the same ``checkpoint_dir`` resumes after the
+    last committed batch.
     """
-    writer = (
-        landed.select("path", "content")
-        .writeStream.foreachBatch(_batch_writer(output_dir, prefix))
-        .option("checkpointLocation", checkpoint_dir)
+    decoded = landing.decode_entry_files(landed.select("path", "content"), prefix)
+
+    def sink(df: DataFrame, folder: str) -> StreamingQuery:
+        writer = (
+            df.writeStream.format("parquet")
+            .outputMode("append")
+            .option("path", f"{output_dir}/{folder}")
+            .option("checkpointLocation", f"{checkpoint_dir}/{folder}")
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif processing_time:
+            writer = writer.trigger(processingTime=processing_time)
+        return writer.start()
+
+    return EntryIngest(
+        entries=sink(landing.typed_entries(decoded), ENTRIES_FOLDER),
+        problems=sink(landing.unreadable_files(decoded), PROBLEMS_FOLDER),
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
 
 
 def ingested_entries(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_save_replaces_and_drop_leaves_files(spark):
     five = spark.createDataFrame([(i,) for i in range(5)], "x bigint")
     three = spark.createDataFrame([(i,) for i in range(10, 13)], "x bigint")
     catalog.save_table(five, "saved_numbers", path)
-    catalog.save_table(three, "saved_numbers", path)
+    version = catalog.save_table(three, "saved_numbers", path)
     assert sorted(r.x for r in catalog.table_scan(spark, "saved_numbers").collect()) == [10, 11, 12]
 
     listed = {(r.tableName, r.isTemporary) for r in catalog.show_tables(spark, "default").collect()}
@@ -34,7 +34,7 @@ def test_save_replaces_and_drop_leaves_files(spark):
 
     catalog.drop_table(spark, "saved_numbers")
     catalog.drop_table(spark, "saved_numbers")
-    assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(version).count() == 3
     # Saving again over the dropped table's remaining files succeeds.
     catalog.save_table(five, "saved_numbers", path)
     assert catalog.table_scan(spark, "saved_numbers").count() == 5
@@ -64,7 +64,7 @@ def _zip(text: str) -> bytes:
 
 def _run(spark, landing_dir, out, checkpoint):
     stream = incremental.landed_file_stream(spark, landing_dir, max_files_per_trigger=1)
-    incremental.start_entry_ingest(stream, out, checkpoint).awaitTermination()
+    incremental.start_entry_ingest(stream, out, checkpoint).await_termination()
 
 
 def test_stream_ingests_each_file_once_across_restarts(spark):

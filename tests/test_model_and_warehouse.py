@@ -34,9 +34,9 @@ def test_warehouse_tables_have_keys_and_keep_every_entry(spark):
     counts = {r.table_name: r.row_count for r in warehouse.save_warehouse(spark, entries, lookup, folder).collect()}
     assert counts["entries"] == entries.count()
     for name, key in [("athletes", "ID"), ("games", "Games"), ("events", "Event"), ("committees", "NOC")]:
-        saved = spark.read.parquet(f"{folder}/{name}")
+        saved = spark.table(warehouse.table_name(name))
         assert saved.count() == counts[name] == saved.select(key).distinct().count()
-    facts = spark.read.parquet(f"{folder}/entries")
-    games = spark.read.parquet(f"{folder}/games")
+    facts = spark.table(warehouse.table_name("entries"))
+    games = spark.table(warehouse.table_name("games"))
     assert facts.where(F.col("Games").isNotNull()).join(games, "Games", "left_anti").count() == 0
     assert counts["games"] == entries.where(F.col("Games").isNotNull()).select("Games").distinct().count()
