@@ -1,7 +1,7 @@
 """Ready-to-run jobs: each takes a session and the folder holding the Games
 tables as Parquet, and returns the result as a lazy DataFrame.
 
-These are what a scheduler or notebook calls; the transformations they wire
+These are what a scheduler or an interactive session calls; the transformations they wire
 together live in :mod:`podium.plans.analyses`, :mod:`podium.plans.entry_analyses`,
 :mod:`podium.plans.quality` and :mod:`podium.operators.profile`.
 """

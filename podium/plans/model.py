@@ -86,7 +86,7 @@ def train_medal_model(entries: DataFrame, holdout_from_year: int = HOLDOUT_FROM_
     """Fit on Games before ``holdout_from_year``; score the Games from then on.
 
     Returns the fitted pipeline, the held-out predictions and two numbers to
-    judge them by: the area under the ROC curve and the held-out medal rate.
+    evaluate them by: the area under the ROC curve and the held-out medal rate.
     """
     labelled = with_label(entries)
     train = labelled.where(F.col("Year") < holdout_from_year)
