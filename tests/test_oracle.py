@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import data_root
-from oracle import assert_same_rows
+from oracle import assert_same_rows, duck
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E
 from podium.plans import jobs
@@ -87,3 +87,35 @@ def test_team_medals_split_by_sex(spark, folder):
     women = {tuple(r) for r in jobs.football_team_medals_women(spark, tables).collect()}
     assert men == {r for r in both if r[1] == "M"}
     assert women == {r for r in both if r[1] == "F"}
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_approximate_athletes_per_games_is_close(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    got = {r.Games: r.athlete_count for r in jobs.athletes_per_games_approx(spark, tables).collect()}
+    exact_sql = f"WITH {sql_common.ENTRIES_CTE} SELECT Games, count(DISTINCT ID) FROM entries GROUP BY Games"
+    want = dict(duck(tables).execute(exact_sql).fetchall())
+    assert set(got) == set(want)
+    for games, exact in want.items():
+        if exact < 100:
+            assert got[games] == exact
+        else:
+            assert abs(got[games] - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_approximate_box_stats_stay_within_rank_error(spark, folder):
+    tables = os.path.join(data_root(), folder)
+    approx = {r.column_name: r for r in jobs.box_stats_approx(spark, tables).collect()}
+    long_sql = f"WITH {sql_common.ENTRIES_CTE} SELECT " + ", ".join(
+        f"list({c} ORDER BY {c}) FILTER (WHERE {c} IS NOT NULL)" for c in ("ID", "Age", "Height", "Weight", "Year")
+    ) + " FROM entries"
+    columns = dict(zip(("ID", "Age", "Height", "Weight", "Year"), duck(tables).execute(long_sql).fetchone()))
+    for name, values in columns.items():
+        n = len(values)
+        row = approx[name]
+        assert row.q1 <= row.median <= row.q3
+        for p, q in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            target = p * (n - 1)
+            ranks = [i for i, v in enumerate(values) if v == q]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
