@@ -57,161 +57,200 @@ def _physique_of(spark: SparkSession, tables_dir: str, sports, sex: str | None =
 
 
 def refugee_team_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries of the team whose lookup notes mark the refugee team."""
     return A.team_entries(denormalized(spark, tables_dir))
 
 
 def refugee_team_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refugee team's entry count by sex and sport."""
     return A.team_breakdown(denormalized(spark, tables_dir))
 
 
 def football_squad_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and sex: spread of football squad sizes and number of nations."""
     return A.squad_sizes(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT])))
 
 
 def nations_per_sport_1932(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct nations per sport in 1932."""
     return A.nations_per_sport(denormalized(spark, tables_dir), 1932)
 
 
 def nations_per_sport_interwar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct nations per sport in 1928, 1932 and 1936."""
     return A.nations_per_sport_year(denormalized(spark, tables_dir), A.INTERWAR_YEARS)
 
 
 def nations_per_sport_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct nations per sport at every Games year."""
     return A.nations_per_sport_year(denormalized(spark, tables_dir))
 
 
 def football_team_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Football medals per nation and sex, a squad's medal counting once."""
     return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT])))
 
 
 def football_team_medals_men(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Men's football medals per nation, a squad's medal counting once."""
     return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT]), raw_in("Sex", ["M"])), sex="M")
 
 
 def football_team_medals_women(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Women's football medals per nation, a squad's medal counting once."""
     return A.team_medals(_d(spark, tables_dir, raw_in("Sport", [A.TEAM_SPORT]), raw_in("Sex", ["F"])), sex="F")
 
 
 def physique_men(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean physique by medal for men in four sports."""
     return A.physique(_physique_of(spark, tables_dir, A.PHYSIQUE_SPORTS, "M"), sex="M")
 
 
 def physique_women(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean physique by medal for women in four sports."""
     return A.physique(_physique_of(spark, tables_dir, A.PHYSIQUE_SPORTS, "F"), sex="F")
 
 
 def physique_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean physique by medal in table tennis and diving, labelled by sport and sex."""
     return A.physique_labelled(_physique_of(spark, tables_dir, A.LABELLED_SPORTS))
 
 
 def gold_leaderboard_2000_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 nations with the most gold-winning entries, 2000 to 2016."""
     return A.gold_leaderboard(denormalized(spark, tables_dir), 2000, 2016, 50)
 
 
 def medal_table_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time medal table per lookup region."""
     return A.medal_table_by_region(_d(spark, tables_dir, raw_in("Medal", A.COLOURS)))
 
 
 def attributes_medals_by_athlete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean physique per medal, sport and sex, each athlete profile once."""
     return E.attributes_medals_by_athlete(clean_entries(spark, tables_dir))
 
 
 def medal_table_by_nation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time medal table per nation, a medal once per Games and event."""
     return E.medal_table_by_nation(normalize_missing(read_entries(spark, tables_dir, raw_in("Medal", E.COLOURS))))
 
 
 def gold_medals_by_event_2000_2016(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golds per nation 2000 to 2016, a squad's win counting once."""
     gold = read_entries(spark, tables_dir, raw_in("Medal", ["Gold"]))
     return E.gold_medals_by_event(normalize_missing(gold), 2000, 2016)
 
 
 def edition_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, athletes, nations, sports and events per Games."""
     return E.edition_size(clean_entries(spark, tables_dir))
 
 
 def editions_without_football(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summer Games years without football."""
     # Only Summer rows decide the answer.
     summer = read_entries(spark, tables_dir, raw_in("Season", ["Summer"]))
     return E.editions_without_football(normalize_missing(summer))
 
 
 def women_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of entries by women per Games year and season."""
     return E.women_share_by_year(clean_entries(spark, tables_dir))
 
 
 def athlete_physique_medals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medal count per measured athlete profile in a sport."""
     return E.athlete_physique_medals(clean_entries(spark, tables_dir))
 
 
 def athletes_per_games_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct athletes per Games (mergeable sketch)."""
     return E.athletes_per_games_approx(clean_entries(spark, tables_dir))
 
 
 def games_with_several_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games whose entries name more than one host city."""
     return E.games_with_several_cities(clean_entries(spark, tables_dir))
 
 
 def normalize_missing_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entry table with missing tokens and NaN as NULL."""
     return clean_entries(spark, tables_dir)
 
 
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry rows breaking a value rule, with the first rule broken."""
     return Q.quarantined_entries(clean_entries(spark, tables_dir))
 
 
 def repeated_entry_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry rows occurring more than once, with their copies."""
     return Q.repeated_entry_rows(clean_entries(spark, tables_dir))
 
 
 def lookup_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry codes with no lookup row, with their entry counts."""
     return Q.lookup_unmatched_codes(clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir))
 
 
 def duplicate_lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup codes listed more than once."""
     return Q.duplicate_lookup_codes(clean_lookup(spark, tables_dir))
 
 
 def lookup_rows_without_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup rows without a region, with their notes."""
     return Q.lookup_rows_without_region(clean_lookup(spark, tables_dir))
 
 
 def schema_profile_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, type and present-value count of each entry column."""
     return R.entry_schema_profile(read_entries(spark, tables_dir))
 
 
 def null_counts_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per entry column."""
     return R.entry_null_counts(read_entries(spark, tables_dir))
 
 
 def null_counts_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per lookup column."""
     return R.lookup_null_counts(read_lookup(spark, tables_dir))
 
 
 def numeric_columns_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The entry table cut to its numeric columns."""
     return R.entry_numeric_columns(read_entries(spark, tables_dir))
 
 
 def entries_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise-complete Pearson correlations of the numeric entry columns."""
     return R.entry_correlations(read_entries(spark, tables_dir))
 
 
 def box_stats_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact box-plot figures per numeric entry column."""
     return R.entry_box_stats(read_entries(spark, tables_dir))
 
 
 def box_stats_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-plot figures from sketch quartiles per numeric entry column."""
     return R.entry_box_stats_approx(read_entries(spark, tables_dir))
 
 
 def box_outliers_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values beyond the box-plot whiskers, with their counts."""
     return R.entry_box_outliers(read_entries(spark, tables_dir))
 
 
 def year_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest Games year."""
     return R.year_range(read_entries(spark, tables_dir))
 
 
 def preview_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 entries under a total order."""
     return R.entry_preview(read_entries(spark, tables_dir))
 
 
@@ -220,18 +259,22 @@ def _spread(spark: SparkSession) -> int:
 
 
 def ingest_entry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed entry rows of every landed entry file."""
     return landing.ingest_entry_files(read_source_files(spark, tables_dir), spread=_spread(spark))
 
 
 def ingest_lookup_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lookup CSV as lookup rows."""
     return landing.ingest_lookup_file(read_source_files(spark, tables_dir))
 
 
 def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: readable or not, and its data-line count."""
     return landing.ingest_file_report(read_source_files(spark, tables_dir), spread=_spread(spark))
 
 
 def entry_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column types inferred from the landed entry files."""
     return landing.infer_entry_file_types(read_source_files(spark, tables_dir), spread=_spread(spark))
 
 
