@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import count_where, ratio
+from podium.operators.quantiles import exact_quantiles
 from podium.operators.relational import conditional_counts
 from podium.plans.sql_common import ENTRIES_CTE
 
@@ -239,3 +240,27 @@ c AS (SELECT ID, min(Year) AS first_year, max(Year) AS last_year, count(DISTINCT
              count(*) AS entry_count FROM entries WHERE ID IS NOT NULL GROUP BY ID)
 SELECT c.ID, first_year, last_year, games_count, entry_count, coalesce(m.medal_count, 0) AS medal_count
 FROM c LEFT JOIN m ON c.ID = m.ID"""
+
+
+def age_quartiles_by_sport(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per sport: how many entries have an age, and the exact quartiles of age.
+
+    Uses the exact distributed quantiles with one key per sport, so a sport
+    with a very large share of the entries is still never gathered into one
+    task; quartiles interpolate linearly between sorted ages.
+    """
+    ages = entries.where(F.col("Sport").isNotNull() & F.col("Age").isNotNull()).select("Sport", "Age")
+    q = exact_quantiles(ages, "Sport", "Age", (0.25, 0.5, 0.75), accuracy)
+    return q.select(
+        "Sport",
+        F.col("n").alias("entries_with_age"),
+        F.col("q0").alias("age_q1"),
+        F.col("q1").alias("age_median"),
+        F.col("q2").alias("age_q3"),
+    )
+
+
+AGE_QUARTILES_BY_SPORT_SQL = f"""WITH {ENTRIES_CTE}
+SELECT Sport, count(*) AS entries_with_age, quantile_cont(Age, 0.25) AS age_q1,
+       quantile_cont(Age, 0.5) AS age_median, quantile_cont(Age, 0.75) AS age_q3
+FROM entries WHERE Sport IS NOT NULL AND Age IS NOT NULL GROUP BY Sport"""

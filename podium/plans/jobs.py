@@ -393,3 +393,8 @@ def normalized_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFra
 def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per athlete: span of years, Games attended, entries and distinct medals."""
     return E.athlete_careers(clean_entries(spark, tables_dir))
+
+
+def age_quartiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact age quartiles per sport."""
+    return E.age_quartiles_by_sport(clean_entries(spark, tables_dir))

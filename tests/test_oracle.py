@@ -63,6 +63,7 @@ CASES = [
     (jobs.build_attributes_medals_table, A.ATTRIBUTES_MEDALS_SQL),
     (jobs.replace_saved_table, jobs.REPLACE_SAVED_TABLE_SQL),
     (jobs.athlete_careers, E.ATHLETE_CAREERS_SQL),
+    (jobs.age_quartiles_by_sport, E.AGE_QUARTILES_BY_SPORT_SQL),
 ]
 
 ORDERED = {jobs.preview_entries, jobs.gold_leaderboard_2000_2016}
