@@ -18,6 +18,7 @@ from podium.plans import profiling as R
 from podium.plans import warehouse as W
 from podium.plans import quality as Q
 from podium.plans import pipeline
+from podium.plans import population as P
 from podium.runtime import new_work_dir
 from podium.schemas import SOURCE_FILES_SCHEMA
 from podium.sources import catalog, landing
@@ -121,6 +122,14 @@ def gold_leaderboard_2000_2016(spark: SparkSession, tables_dir: str) -> DataFram
     return A.gold_leaderboard(denormalized(spark, tables_dir), 2000, 2016, 50)
 
 
+def population_vs_performance(spark: SparkSession, tables_dir: str, population: DataFrame) -> DataFrame:
+    """Per region: the caller's population figure, golds 2000 to 2016 and a
+    populous flag (20 million or more). ``population`` has columns region and
+    population; the Games tables carry no such figures."""
+    gold = read_entries(spark, tables_dir, raw_in("Medal", ["Gold"]))
+    return P.population_vs_performance(A.denormalize(gold, read_lookup(spark, tables_dir)), population)
+
+
 def medal_table_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time medal table per lookup region."""
     return A.medal_table_by_region(_d(spark, tables_dir, raw_in("Medal", A.COLOURS)))
