@@ -18,12 +18,18 @@ values. The method here is exact and keeps every step bounded:
    ``p * (n - 1)`` are read and interpolated linearly. The nearest values
    outside cover the one rank a small sample's window can miss.
 
+With ``few_keys`` the counts are known before the window runs; a key whose
+window would exceed ``max_window_rows`` (a unique identifier column of a
+very large table) triggers one more sketch pass with a finer accuracy, so
+the rows one window task holds stay bounded at any table size.
+
 If the sketch ever misses its error bound, the query fails loudly instead of
 returning a wrong quantile.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -31,6 +37,20 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 
+# Most rows one window (one key and probability) may hold when the number of
+# keys is known to be small; beyond it the sketch is refined.
+MAX_WINDOW_ROWS = 20_000_000
+
+
+def _window_stats(values: DataFrame, key: str, value: str, probs: Sequence[float], accuracy: int) -> DataFrame:
+    """Per key: the count and the sketch bounds 4/accuracy either side of each probability."""
+    margin = 4.0 / accuracy
+    bounds = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
+    return values.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.percentile_approx(value, bounds, accuracy).alias("__bounds"),
+    )
+
 
 def exact_quantiles(
     values: DataFrame,
@@ -39,6 +59,7 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
     few_keys: bool = False,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Per key: ``n`` and one column ``q0, q1, ...`` per probability.
 
@@ -47,23 +68,21 @@ def exact_quantiles(
     positions floor(p*(n-1)) and the next one (NumPy's default). Keys without
     values do not appear. ``few_keys`` states that the number of keys is
     small and bounded (such as one per column of a table): the per-key
-    statistics are then read once and used as literals; otherwise Spark
-    joins them by key.
+    statistics are then read once and used as literals, and the accuracy
+    is raised if a window would hold more than ``max_window_rows`` rows;
+    otherwise Spark joins them by key.
     """
-
-
     k = len(probs)
-    margin = 4.0 / accuracy
-    bounds = [max(p - margin, 0.0) for p in probs] + [min(p + margin, 1.0) for p in probs]
-
-    stats = values.groupBy(key).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx(value, bounds, accuracy).alias("__bounds"),
-    )
+    stats = _window_stats(values, key, value, probs, accuracy)
     if few_keys:
         # A handful of rows: read them once and pass the window bounds on as
         # literals, so the sketch pass is not repeated for each later use.
         known = stats.collect()
+        largest = max((row["__n"] for row in known), default=0)
+        needed = math.ceil(8.0 * largest / max_window_rows)
+        if needed > accuracy:
+            stats = _window_stats(values, key, value, probs, needed)
+            known = stats.collect()
         if not known:
             return values.sparkSession.createDataFrame(
                 [], f"{key} {values.schema[key].dataType.simpleString()}, n bigint, "

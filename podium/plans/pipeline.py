@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 DENORMALIZED_TABLE = "denormalized"
 ATTRIBUTES_MEDALS_TABLE = "attributes_medals"
 
+# How many unreadable files are named in the log; all of them are returned.
+LOGGED_UNREADABLE = 100
+
 
 def build_denormalized_table(
     spark: SparkSession,
@@ -71,14 +74,16 @@ def files_to_study_tables(
     3. Compute ``attributes_medals`` from the saved table (not from the
        files again) and save it under ``{work_dir}/attributes_medals``.
 
-    Unreadable files are logged by path and returned; they do not stop the run.
+    Unreadable files are returned (the first ones also logged by path); they
+    do not stop the run.
     """
     staging = f"{work_dir}/staging-{uuid.uuid4().hex[:12]}"
     landing.decode_entry_files(files, spread=spread).write.mode("errorifexists").parquet(staging)
     decoded = spark.read.parquet(staging)
 
     unreadable = landing.unreadable_files(decoded)
-    for row in unreadable.collect():
+    # Only a bounded sample reaches the log; the full list is in the result.
+    for row in unreadable.limit(LOGGED_UNREADABLE).collect():
         log.warning("skipped unreadable file %s: %s", row["path"], row["problem"])
 
     entries = landing.typed_entries(decoded)

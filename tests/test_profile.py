@@ -58,6 +58,27 @@ def test_exact_quantiles_match_numpy_on_skewed_data(spark, seed):
         assert row[f"q{i}"] == pytest.approx(w, abs=1e-9)
 
 
+def test_exact_quantiles_refine_sketch_when_windows_would_grow(spark):
+    # Distinct values and a small window bound: the first sketch's windows
+    # would hold about 8 * n / 200 rows, so the sketch is refined first.
+    rng = random.Random(5)
+    values = [float(rng.randint(-10**7, 10**7)) for _ in range(20_000)] + [3.0] * 5_000
+    df = spark.createDataFrame(
+        [("a" if i % 4 else "b", v) for i, v in enumerate(values)], "key string, value double"
+    ).repartition(8)
+    probs = [0.25, 0.5, 0.75]
+    got = {
+        r.key: r
+        for r in exact_quantiles(df, "key", "value", probs, accuracy=200, few_keys=True, max_window_rows=100).collect()
+    }
+    for key in ("a", "b"):
+        part = np.array([v for i, v in enumerate(values) if ("a" if i % 4 else "b") == key])
+        want = np.quantile(part, probs)
+        assert got[key].n == len(part)
+        for i, w in enumerate(want):
+            assert got[key][f"q{i}"] == pytest.approx(w, abs=1e-9)
+
+
 def test_exact_quantiles_small_groups(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", 1.0), ("b", 2.0)], "key string, value double")
     got = {r.key: (r.n, r.q0, r.q1) for r in exact_quantiles(df, "key", "value", [0.5, 0.75]).collect()}
