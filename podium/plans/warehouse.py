@@ -6,7 +6,9 @@
 - ``committees``: one row per committee code, with its region and notes.
 - ``entries``: every entry row (repeats kept) with the keys of the above and
   the per-entry facts (team, age, height, weight, medal), partitioned by
-  Year so that year-range queries read only their folders.
+  Year so that year-range queries read only their folders, and
+  range-partitioned on (Year, ID) before writing so each task writes few,
+  large files even when one year holds much of the data.
 
 Dimensions are built with grouped aggregates (partial aggregation first, so
 an athlete or Games with very many rows costs one partial row per task). The
@@ -82,9 +84,10 @@ def save_warehouse(spark: SparkSession, entries: DataFrame, lookup: DataFrame, f
         "entries": entry_facts(entries),
     }
     for name, df in built.items():
-        catalog.save_table(
-            df, table_name(name), f"{folder}/{name}", partition_by=["Year"] if name == "entries" else None
-        )
+        if name == "entries":
+            catalog.save_table(df, table_name(name), f"{folder}/{name}", partition_by=["Year"], cluster_by=["ID"])
+        else:
+            catalog.save_table(df, table_name(name), f"{folder}/{name}")
     counts = [
         spark.table(table_name(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

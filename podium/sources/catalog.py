@@ -32,6 +32,7 @@ def save_table(
     name: str,
     path: str,
     partition_by: Sequence[str] | None = None,
+    cluster_by: Sequence[str] | None = None,
 ) -> str:
     """Save ``df`` as the external Parquet table ``name`` stored under ``path``.
 
@@ -42,10 +43,17 @@ def save_table(
     until their owner removes them. A managed table of the same name is
     never dropped (that would delete its data); saving over one raises.
     ``partition_by`` lays the files out by those columns so later filters on
-    them skip whole folders. Returns the version folder written.
+    them skip whole folders. ``cluster_by`` (with ``partition_by``) first
+    range-partitions the rows on the partition columns followed by these
+    columns: each task then holds one or a few partition values and writes
+    one or a few files, instead of every task writing a small file for
+    every value, and a value holding a third of the rows is split across
+    many tasks by the following columns. Returns the version folder written.
     """
     spark = df.sparkSession
     version = f"{path.rstrip('/')}/v-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by)
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

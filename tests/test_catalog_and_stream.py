@@ -40,6 +40,42 @@ def test_save_replaces_and_drop_leaves_files(spark):
     assert catalog.table_scan(spark, "saved_numbers").count() == 5
 
 
+def _files_per_year(version: str) -> dict[int, int]:
+    return {
+        int(d.split("=")[1]): sum(1 for f in os.listdir(os.path.join(version, d)) if f.endswith(".parquet"))
+        for d in os.listdir(version)
+        if d.startswith("Year=")
+    }
+
+
+def test_clustered_partitioned_save_keeps_rows_and_writes_few_files(spark):
+    # Every input task holds every year, and year 2000 holds half the rows.
+    rows = [(i, 2000 if i % 2 else 1900 + i % 7) for i in range(4_000)]
+    df = spark.createDataFrame(rows, "ID bigint, Year bigint").repartition(8)
+    folder = tempfile.mkdtemp(prefix="run-")
+    plain = catalog.save_table(df, "by_year_plain", os.path.join(folder, "plain"), partition_by=["Year"])
+    # Adaptive execution would merge this small data into one task; keep the
+    # range partitions so the split of the hot year is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clustered = catalog.save_table(
+            df, "by_year_clustered", os.path.join(folder, "clustered"), partition_by=["Year"], cluster_by=["ID"]
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = catalog.table_scan(spark, "by_year_clustered").select("ID", "Year").collect()
+    assert Counter(tuple(r) for r in back) == Counter(rows)
+    plain_files = sum(_files_per_year(plain).values())
+    clustered_files = _files_per_year(clustered)
+    assert plain_files == 8 * 8  # eight tasks, each writing all eight years
+    # Each range task holds one or two years: the hot year spreads over
+    # several files, the others get one or two each.
+    assert clustered_files[2000] > 1
+    assert sum(clustered_files.values()) < plain_files
+    catalog.drop_table(spark, "by_year_plain")
+    catalog.drop_table(spark, "by_year_clustered")
+
+
 def test_views_and_parameterized_sql(spark):
     catalog.temp_view(spark.createDataFrame([(1, "a"), (2, "b"), (3, "b")], "n int, s string"), "letters")
     got = catalog.sql_query(spark, "SELECT s, count(*) AS c FROM letters WHERE n >= :low GROUP BY s", {"low": 2})
