@@ -242,6 +242,30 @@ SELECT c.ID, first_year, last_year, games_count, entry_count, coalesce(m.medal_c
 FROM c LEFT JOIN m ON c.ID = m.ID"""
 
 
+def sport_programme(entries: DataFrame) -> DataFrame:
+    """Per sport and season: first and last Games year, how many Games years
+    held the sport, how many distinct events it has had, and its entries.
+
+    Shows which sports joined, left or returned to the programme. A NULL
+    season or event counts as its own group and is not counted as an event.
+    The two distinct counts share one expanded aggregation with map-side
+    partials, so a sport with a very large share of the rows stays spread.
+    """
+    return entries.groupBy("Sport", "Season").agg(
+        F.min("Year").alias("first_year"),
+        F.max("Year").alias("last_year"),
+        F.count_distinct("Year").alias("editions"),
+        F.count_distinct("Event").alias("event_count"),
+        F.count(F.lit(1)).alias("entry_count"),
+    )
+
+
+SPORT_PROGRAMME_SQL = f"""WITH {ENTRIES_CTE}
+SELECT Sport, Season, min(Year) AS first_year, max(Year) AS last_year, count(DISTINCT Year) AS editions,
+       count(DISTINCT Event) AS event_count, count(*) AS entry_count
+FROM entries GROUP BY Sport, Season"""
+
+
 def age_quartiles_by_sport(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per sport: how many entries have an age, and the exact quartiles of age.
 

@@ -407,3 +407,8 @@ def athlete_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def age_quartiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact age quartiles per sport."""
     return E.age_quartiles_by_sport(clean_entries(spark, tables_dir))
+
+
+def sport_programme(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sport and season: first and last year, editions, events and entries."""
+    return E.sport_programme(clean_entries(spark, tables_dir))

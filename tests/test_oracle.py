@@ -64,6 +64,7 @@ CASES = [
     (jobs.replace_saved_table, jobs.REPLACE_SAVED_TABLE_SQL),
     (jobs.athlete_careers, E.ATHLETE_CAREERS_SQL),
     (jobs.age_quartiles_by_sport, E.AGE_QUARTILES_BY_SPORT_SQL),
+    (jobs.sport_programme, E.SPORT_PROGRAMME_SQL),
 ]
 
 ORDERED = {jobs.preview_entries, jobs.gold_leaderboard_2000_2016}
