@@ -25,3 +25,19 @@ def test_runs_a_job_into_a_new_folder_and_refuses_to_overwrite(spark):
     assert spark.read.parquet(out).count() == 50
     with pytest.raises(Exception):
         main(["gold_leaderboard_2000_2016", tables, out])
+
+
+def test_population_job_needs_and_reads_its_input(spark, capsys):
+    assert main(["--list"]) == 0
+    assert "population_vs_performance" in capsys.readouterr().out
+    tables = os.path.join(data_root(), "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "relation")
+    with pytest.raises(SystemExit):
+        main(["population_vs_performance", tables, out])
+    # Made-up figures for the test: one region with a population.
+    people = os.path.join(tempfile.mkdtemp(prefix="run-"), "population")
+    spark.createDataFrame([("Nowhere", 5)], "region string, population long").write.parquet(people)
+    assert main(["population_vs_performance", tables, out, "--population", people]) == 0
+    rows = {r["region"]: r for r in spark.read.parquet(out).collect()}
+    assert rows["Nowhere"]["gold_medals"] == 0 and rows["Nowhere"]["populous"] is False
+    assert len(rows) > 1
