@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from podium.functions.missing import MISSING_TOKENS, normalize_missing
 from podium.operators import profile as P
 from podium.plans import analyses as A
+from podium.plans import quality as Q
 from podium.schemas import ENTRY_COLUMNS, ENTRY_SCHEMA, LOOKUP_SCHEMA
 
 CODES = ["AAA", "BBB", "CCC", "aaa", "NA", None]
@@ -128,3 +129,29 @@ def test_results_do_not_depend_on_partitioning(spark, rows):
     for (x, y), v in corr.items():
         w = corr[(y, x)]
         assert (v is None and w is None) or abs(v - w) < 1e-12
+
+
+def _group_key(value):
+    """A value as grouping sees it: every NaN alike, -0.0 equal to 0.0."""
+    if isinstance(value, float) and math.isnan(value):
+        return ("nan",)
+    return value
+
+
+@SETTINGS
+@given(rows=tables)
+def test_repeated_rows_match_brute_force(spark, rows):
+    # Half the rows again with 0.0 written as -0.0: they repeat under
+    # grouping equality though their bits differ.
+    flipped = [tuple(-0.0 if isinstance(v, float) and v == 0.0 else v for v in r) for r in rows]
+    df = _frame(spark, rows + flipped[: len(flipped) // 2])
+    want = Counter(
+        tuple(_group_key(v) for v in row)
+        for row in df.collect()
+    )
+    want = {k: n for k, n in want.items() if n >= 2}
+    got = {
+        tuple(_group_key(r[c]) for c in ENTRY_COLUMNS): r["copies"]
+        for r in Q.repeated_entry_rows(df).collect()
+    }
+    assert got == want
