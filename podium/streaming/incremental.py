@@ -2,11 +2,13 @@
 
 A streaming source of landed files (Spark's ``binaryFile`` source over the
 landing folder, or any stream with ``path`` and ``content`` columns) is
-decoded with the same decoder as batch ingestion. Two file sinks write the
-typed entry rows and the unreadable files. Each sink's checkpoint remembers
-which files every micro-batch covered, and its commit log records which
-output files belong to committed batches: a batch re-run after a crash or a
-restart never shows up twice to readers, and nothing is ever deleted.
+decoded once, with the same decoder as batch ingestion, and one file sink
+writes both kinds of decoded rows: typed entry rows and one status row per
+file. The readers pick entry rows or unreadable files from that one table.
+The sink's checkpoint remembers which files every micro-batch covered, and
+its commit log records which output files belong to committed batches: a
+batch re-run after a crash or a restart never shows up twice to readers,
+and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -17,27 +19,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from podium.schemas import ENTRY_COLUMNS, SOURCE_FILES_SCHEMA
+from podium.functions.casting import cast_text_columns
+from podium.schemas import ENTRY_COLUMNS, ENTRY_SCHEMA, SOURCE_FILES_SCHEMA
 from podium.sources import landing
 
-ENTRIES_FOLDER = "entries"
-PROBLEMS_FOLDER = "problems"
+DECODED_FOLDER = "decoded"
+
+# Per-row columns kept beside the typed entry columns: the file, whether the
+# row is an entry or a file's status, and the status itself.
+STATUS_COLUMNS = ("path", "kind", "readable", "row_count", "problem")
 
 
 @dataclass
 class EntryIngest:
-    """The running sink queries of one ingest."""
+    """The running sink query of one ingest."""
 
-    entries: StreamingQuery
-    problems: StreamingQuery
+    query: StreamingQuery
 
     def await_termination(self) -> None:
-        self.entries.awaitTermination()
-        self.problems.awaitTermination()
+        self.query.awaitTermination()
 
     def stop(self) -> None:
-        self.entries.stop()
-        self.problems.stop()
+        self.query.stop()
 
 
 def start_entry_ingest(
@@ -48,43 +51,42 @@ def start_entry_ingest(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> EntryIngest:
-    """Start the ingest; entries go to ``{output_dir}/entries`` and unreadable
-    files to ``{output_dir}/problems``.
+    """Start the ingest; decoded rows go to ``{output_dir}/decoded``, read
+    them with :func:`ingested_entries` and :func:`ingest_problems`.
 
     ``available_now`` processes what has landed and stops (run it on a
-    schedule); otherwise the queries keep running with ``processing_time``
+    schedule); otherwise the query keeps running with ``processing_time``
     triggers. Restarting with the same ``checkpoint_dir`` resumes after the
     last committed batch.
     """
     decoded = landing.decode_entry_files(landed.select("path", "content"), prefix)
-
-    def sink(df: DataFrame, folder: str) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", f"{output_dir}/{folder}")
-            .option("checkpointLocation", f"{checkpoint_dir}/{folder}")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif processing_time:
-            writer = writer.trigger(processingTime=processing_time)
-        return writer.start()
-
-    return EntryIngest(
-        entries=sink(landing.typed_entries(decoded), ENTRIES_FOLDER),
-        problems=sink(landing.unreadable_files(decoded), PROBLEMS_FOLDER),
+    typed = cast_text_columns(decoded, ENTRY_SCHEMA, keep=STATUS_COLUMNS)
+    writer = (
+        typed.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", f"{output_dir}/{DECODED_FOLDER}")
+        .option("checkpointLocation", f"{checkpoint_dir}/{DECODED_FOLDER}")
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return EntryIngest(query=writer.start())
+
+
+def _decoded(spark: SparkSession, output_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{output_dir}/{DECODED_FOLDER}")
 
 
 def ingested_entries(spark: SparkSession, output_dir: str) -> DataFrame:
     """All entry rows ingested so far, in the entry column order."""
-    return spark.read.parquet(f"{output_dir}/{ENTRIES_FOLDER}").select(*ENTRY_COLUMNS)
+    rows = _decoded(spark, output_dir).where(F.col("kind") == F.lit(landing.ROW))
+    return rows.select(*ENTRY_COLUMNS)
 
 
 def ingest_problems(spark: SparkSession, output_dir: str) -> DataFrame:
     """(path, problem) of every unreadable file met so far."""
-    return spark.read.parquet(f"{output_dir}/{PROBLEMS_FOLDER}").select("path", "problem")
+    return landing.unreadable_files(_decoded(spark, output_dir))
 
 
 def landed_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
