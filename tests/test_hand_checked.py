@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from podium.plans import analyses as A
+from podium.plans import entry_analyses as E
 from podium.schemas import ENTRY_SCHEMA, LOOKUP_SCHEMA
 
 LOOKUP = [
@@ -110,3 +111,31 @@ def test_physique_filters_keep_no_medal_group(d):
 def test_gold_leaderboard_counts_entries_and_breaks_ties_by_code(d):
     got = [tuple(r) for r in A.gold_leaderboard(d).collect()]
     assert got == [("AAA", 4), ("ZZZ", 1), ("BBB", 0), ("ROT", 0)]
+
+
+def test_sport_programme_by_hand(spark):
+    # (Sport, Season, Year, Event); a repeated row, a NULL season, a NULL event.
+    rows = [
+        ("Rowing", "Summer", 1900, "r1"),
+        ("Rowing", "Summer", 1900, "r1"),
+        ("Rowing", "Summer", 1912, "r2"),
+        ("Rowing", "Summer", 2016, None),
+        ("Rowing", None, 1920, "r3"),
+        ("Curling", "Winter", 1924, "c1"),
+    ]
+    entries = spark.createDataFrame(
+        [
+            (1, "Athlete 1", "F", 25.0, 170.0, 60.0, "Team", "AAA", f"{y} {season}", y, season, "City", sport, event, None)
+            for (sport, season, y, event) in rows
+        ],
+        ENTRY_SCHEMA,
+    )
+    got = {
+        (r["Sport"], r["Season"]): (r["first_year"], r["last_year"], r["editions"], r["event_count"], r["entry_count"])
+        for r in E.sport_programme(entries).collect()
+    }
+    assert got == {
+        ("Rowing", "Summer"): (1900, 2016, 3, 2, 4),
+        ("Rowing", None): (1920, 1920, 1, 1, 1),
+        ("Curling", "Winter"): (1924, 1924, 1, 1, 1),
+    }
