@@ -1,4 +1,5 @@
-"""Population against gold medals: a hand-checked case and DuckDB over sf0.01.
+"""Population against gold medals: a hand-checked case and DuckDB over sf0.01
+and the small dirty copy.
 
 The population figures in these tests are made up for the test; the Games
 tables carry none.
@@ -98,8 +99,11 @@ def test_correlation_matches_brute_force(relation):
     assert math.isclose(row["corr_log_population_golds"], cov / (sx * sy), rel_tol=1e-9)
 
 
-def test_job_matches_duckdb_at_sf001(spark, tmp_path):
-    tables = os.path.join(data_root(), "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_duckdb(spark, tmp_path, folder):
+    tables = os.path.join(data_root(), folder)
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {folder} tables")
     lookup = spark.read.parquet(os.path.join(tables, "noc_regions.parquet"))
     # Made-up figures from a rule: every lookup region gets a population
     # spread over six orders of magnitude, plus one region with no entries.
