@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 import zlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,11 @@ from pyspark.sql import functions as F
 
 from podium.llm.text import let
 
+# The split that vocabularies of this kind are made with; (?U) gives \s its Unicode meaning.
+SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Maps are searched from end to end, so the ranks lie in many small ones.
 BUCKETS = 1 << 16
-
-
-def bucket(piece: bytes) -> int:
-    return zlib.crc32(piece) % BUCKETS
+BYTES = "ISO-8859-1"
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -35,11 +35,102 @@ def rank_map(ranks: dict[bytes, int]) -> Column:
     """The ranks as one literal: an array of maps from byte strings to ranks."""
     maps: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
     for piece, rank in ranks.items():
-        as_text = piece.decode("latin-1")
-        maps[bucket(as_text.encode())][as_text] = rank
+        text = piece.decode(BYTES)
+        maps[zlib.crc32(text.encode()) % BUCKETS][text] = rank
     return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,int>>")
 
 
 def rank_of(ranks: Column, piece: Column) -> Column:
     """Null if the piece isn't known."""
     return F.get(ranks, (F.crc32(piece) % BUCKETS).cast("int"))[piece]
+
+
+def merged(ranks: Column, word: Column) -> Column:
+    """The token ids of one word given as bytes."""
+
+    def unions(pieces: Column) -> Column:
+        return F.transform(pieces, lambda p, i: rank_of(ranks, F.concat(p, F.get(pieces, i + 1))))
+
+    def merge(state: Column, _: Column) -> Column:
+        pieces, lowest = state["pieces"], F.array_min(state["unions"])
+
+        def joined(at: Column) -> Column:
+            pair = F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at)))
+            return F.concat(F.slice(pieces, 1, at - 1), pair, F.slice(pieces, at + 2, F.size(pieces)))
+
+        after = let(let(F.array_position(state["unions"], lowest).cast("int"), joined), with_unions)
+        return F.when(lowest.isNull(), state).otherwise(after)
+
+    def with_unions(pieces: Column) -> Column:
+        return F.struct(pieces.alias("pieces"), unions(pieces).alias("unions"))
+
+    steps = F.sequence(F.lit(2), F.length(word))
+    done = F.aggregate(steps, let(F.split(word, ""), with_unions), merge, lambda state: state["pieces"])
+    known = rank_of(ranks, word)
+    return F.when(known.isNotNull(), F.array(known)).otherwise(F.transform(done, lambda p: rank_of(ranks, p)))
+
+
+def encode(text: Column, ranks: Column) -> Column:
+    """Token ids of a text; none for null. Every distinct word of the text is merged once."""
+
+    def of_words(words: Column) -> Column:
+        def placed(distinct: Column) -> Column:
+            coded = F.transform(distinct, lambda w: let(F.decode(F.encode(w, "UTF-8"), BYTES), lambda b: merged(ranks, b)))
+            return let(
+                coded,
+                lambda c: F.flatten(
+                    F.transform(words, lambda w: F.get(c, (F.array_position(distinct, w) - 1).cast("int")))
+                ),
+            )
+
+        return let(F.array_distinct(words), placed)
+
+    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0)), of_words)
+
+
+def piece_list(ranks: dict[bytes, int]) -> Column:
+    """The byte strings by id as one literal."""
+    pieces = [""] * (max(ranks.values(), default=-1) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece.decode(BYTES)
+    return F.from_json(F.lit(json.dumps(pieces, ensure_ascii=False)), "array<string>")
+
+
+def decode(ids: Column, pieces: Column) -> Column:
+    """The bytes that token ids stand for."""
+    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), BYTES)
+
+
+def packed(ids: Column) -> Column:
+    """Ids as little-endian unsigned 32-bit integers, in one binary value."""
+
+    def turned(i: Column) -> Column:
+        digits = F.lpad(F.hex(i.cast("long")), 8, "0")
+        return F.concat(*(F.substring(digits, at, 2) for at in (7, 5, 3, 1)))
+
+    return F.unhex(F.array_join(F.transform(ids, turned), ""))
+
+
+def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """docs with columns tokens (ids) and decoded (the bytes the ids stand for).
+
+    Every row gives one row; a null text counts as empty. Input columns named
+    tokens or decoded are replaced.
+    """
+    coded = docs.withColumn("tokens", let(rank_map(ranks), lambda known: encode(F.col("text"), known)))
+    return coded.withColumn("decoded", let(piece_list(ranks), lambda pieces: decode(F.col("tokens"), pieces)))
+
+
+def rank_file() -> str:
+    return f"file://{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the number of its tokens and digests of its ids and of the text decoded from them."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    return tokenize(docs, read_ranks(spark, rank_file())).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(packed(F.col("tokens")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
