@@ -36,8 +36,7 @@ def draw_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, in place of its text."""
-    coded = bpe.tokenize(docs, bpe.read_ranks(spark, bpe.rank_file()))
-    return coded.drop("text", "decoded")
+    return bpe.tokenize(docs, bpe.read_ranks(spark, bpe.rank_file()))
 
 
 STAGES = [

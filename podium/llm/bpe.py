@@ -1,28 +1,24 @@
-"""Byte-level BPE encoding and decoding with Spark's own functions.
+"""Byte-level BPE encoding and decoding.
 
 A rank file lists the known byte strings, each with its rank, which is also its
 token id. A word starts as single bytes; the two neighbours whose union has the
-lowest rank are merged, again and again, until no union is known. Bytes are held
-as characters U+0000 to U+00FF, so that Spark's string functions apply.
+lowest rank are merged, again and again, until no union is known. Each task
+merges a distinct word once and looks it up from then on. Decoding joins the
+byte strings of the ids.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import hashlib
 import os
-import zlib
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
-from podium.llm.text import let
-
-# The split that vocabularies of this kind are made with; (?U) gives \s its Unicode meaning.
-SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Maps are searched from end to end, so the ranks lie in many small ones.
-BUCKETS = 1 << 16
-BYTES = "ISO-8859-1"
+from podium.llm.word_codes import WordCodes
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -31,94 +27,82 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def rank_map(ranks: dict[bytes, int]) -> Column:
-    """The ranks as one literal: an array of maps from byte strings to ranks."""
-    maps: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-    for piece, rank in ranks.items():
-        text = piece.decode(BYTES)
-        maps[zlib.crc32(text.encode()) % BUCKETS][text] = rank
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,int>>")
-
-
-def rank_of(ranks: Column, piece: Column) -> Column:
-    """Null if the piece isn't known."""
-    return F.get(ranks, (F.crc32(piece) % BUCKETS).cast("int"))[piece]
-
-
-def merged(ranks: Column, word: Column) -> Column:
-    """The token ids of one word given as bytes."""
-
-    def unions(pieces: Column) -> Column:
-        return F.transform(pieces, lambda p, i: rank_of(ranks, F.concat(p, F.get(pieces, i + 1))))
-
-    def merge(state: Column, _: Column) -> Column:
-        pieces, lowest = state["pieces"], F.array_min(state["unions"])
+def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The token ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    pieces = [word[i : i + 1] for i in range(len(word))]
+    unions = [ranks.get(a + b) for a, b in zip(pieces, pieces[1:])]
+    while known := [rank for rank in unions if rank is not None]:
+        at = unions.index(min(known))
+        pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
+        del unions[at]
+        if at:
+            unions[at - 1] = ranks.get(pieces[at - 1] + pieces[at])
+        if at < len(unions):
+            unions[at] = ranks.get(pieces[at] + pieces[at + 1])
+    return [ranks[piece] for piece in pieces]
 
-        def joined(at: Column) -> Column:
-            pair = F.array(F.concat(F.get(pieces, at - 1), F.get(pieces, at)))
-            return F.concat(F.slice(pieces, 1, at - 1), pair, F.slice(pieces, at + 2, F.size(pieces)))
 
-        after = let(let(F.array_position(state["unions"], lowest).cast("int"), joined), with_unions)
-        return F.when(lowest.isNull(), state).otherwise(after)
+def encoder(ranks: dict[bytes, int]) -> WordCodes:
+    return WordCodes(lambda words: [np.array(merge(w.encode(), ranks), dtype="<u4").tobytes() for w in words])
 
-    def with_unions(pieces: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), unions(pieces).alias("unions"))
 
-    steps = F.sequence(F.lit(2), F.length(word))
-    done = F.aggregate(steps, let(F.split(word, ""), with_unions), merge, lambda state: state["pieces"])
-    known = rank_of(ranks, word)
-    return F.when(known.isNotNull(), F.array(known)).otherwise(F.transform(done, lambda p: rank_of(ranks, p)))
+def decode(ids: bytes, pieces: list[bytes]) -> bytes:
+    """The bytes that ids, as little-endian 32-bit integers, stand for."""
+    return b"".join([pieces[i] for i in np.frombuffer(ids, dtype="<u4").tolist()])
 
 
-def encode(text: Column, ranks: Column) -> Column:
-    """Token ids of a text; none for null. Every distinct word of the text is merged once."""
-
-    def of_words(words: Column) -> Column:
-        def placed(distinct: Column) -> Column:
-            coded = F.transform(distinct, lambda w: let(F.decode(F.encode(w, "UTF-8"), BYTES), lambda b: merged(ranks, b)))
-            return let(
-                coded,
-                lambda c: F.flatten(
-                    F.transform(words, lambda w: F.get(c, (F.array_position(distinct, w) - 1).cast("int")))
-                ),
-            )
+def piece_list(ranks: dict[bytes, int]) -> list[bytes]:
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    for piece, rank in ranks.items():
+        pieces[rank] = piece
+    return pieces
 
-        return let(F.array_distinct(words), placed)
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0)), of_words)
+def each_text(ranks: dict[bytes, int], columns: Callable[[list[bytes]], list[pa.Array]], names: list[str]):
+    """Replaces the column text of each batch by columns made from the texts' ids."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = encoder(ranks)
+        for batch in batches:
+            found = columns([codes.encode(text or "") for text in batch["text"].to_pylist()])
+            kept = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *found], names=[*kept, *names])
 
-def piece_list(ranks: dict[bytes, int]) -> Column:
-    """The byte strings by id as one literal."""
-    pieces = [""] * (max(ranks.values(), default=-1) + 1)
-    for piece, rank in ranks.items():
-        pieces[rank] = piece.decode(BYTES)
-    return F.from_json(F.lit(json.dumps(pieces, ensure_ascii=False)), "array<string>")
+    return run
 
 
-def decode(ids: Column, pieces: Column) -> Column:
-    """The bytes that token ids stand for."""
-    return F.encode(F.array_join(F.transform(ids, lambda i: F.get(pieces, i)), ""), BYTES)
+def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """docs with a column tokens (ids) in place of text.
 
+    Every row gives one row; a null text counts as empty and has no tokens. An
+    input column named tokens is replaced.
+    """
 
-def packed(ids: Column) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, in one binary value."""
+    def tokens(codes: list[bytes]) -> list[pa.Array]:
+        offsets = np.concatenate(([0], np.cumsum([len(c) // 4 for c in codes]))).astype(np.int32)
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(codes), dtype="<i4")))]
 
-    def turned(i: Column) -> Column:
-        digits = F.lpad(F.hex(i.cast("long")), 8, "0")
-        return F.concat(*(F.substring(digits, at, 2) for at in (7, 5, 3, 1)))
+    rows = docs.drop("tokens")
+    schema = rows.drop("text").schema.add("tokens", "array<int>")
+    return rows.mapInArrow(each_text(ranks, tokens, ["tokens"]), schema)
 
-    return F.unhex(F.array_join(F.transform(ids, turned), ""))
 
+def digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the ids and of the bytes decoded from them."""
 
-def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """docs with columns tokens (ids) and decoded (the bytes the ids stand for).
+    def digest(codes: list[bytes]) -> list[pa.Array]:
+        pieces = piece_list(ranks)
+        return [
+            pa.array([len(c) // 4 for c in codes], pa.int64()),
+            pa.array([hashlib.sha256(c).hexdigest() for c in codes], pa.string()),
+            pa.array([hashlib.sha256(decode(c, pieces)).hexdigest() for c in codes], pa.string()),
+        ]
 
-    Every row gives one row; a null text counts as empty. Input columns named
-    tokens or decoded are replaced.
-    """
-    coded = docs.withColumn("tokens", let(rank_map(ranks), lambda known: encode(F.col("text"), known)))
-    return coded.withColumn("decoded", let(piece_list(ranks), lambda pieces: decode(F.col("tokens"), pieces)))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    schema = docs.select("doc_id").schema.add("n_tokens", "long").add(names[1], "string").add(names[2], "string")
+    return docs.select("doc_id", "text").mapInArrow(each_text(ranks, digest, names), schema)
 
 
 def rank_file() -> str:
@@ -127,10 +111,5 @@ def rank_file() -> str:
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of its tokens and digests of its ids and of the text decoded from them."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return tokenize(docs, read_ranks(spark, rank_file())).select(
-        "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(packed(F.col("tokens")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return digests(docs, read_ranks(spark, rank_file()))

@@ -12,22 +12,18 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from podium.llm.word_codes import WordCodes
 from podium.runtime import new_work_dir
 
 END = 2
-# The split that byte-level BPE vocabularies of this kind are made with.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 500_000
 FILE_COLUMNS = "doc_id long, part int, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -39,42 +35,22 @@ ORC_OPTIONS = {
 }
 
 
-class Encoder:
-    """A tokenizer that encodes every distinct word once.
+def word_encoder(tokenizer: Tokenizer):
+    def encode(words: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    Byte-level BPE never merges across words, so a text's ids are those of its
-    words in turn. At most KNOWN_WORDS words are remembered at a time.
-    """
-
-    def __init__(self, model: str) -> None:
-        self.tokenizer = Tokenizer.from_str(model)
-        # Texts may hold the strings of special tokens; they are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.split = regex.compile(SPLIT).findall
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        words = self.split(text)
-        try:
-            return b"".join([self.known[w] for w in words])
-        except KeyError:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            if any(category(c) == "Cn" for w in new if not w.isascii() for c in w):
-                # Libraries disagree on whether the newest characters are letters; only the tokenizer's split counts.
-                return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-            return b"".join([self.known[w] for w in words])
+    return encode
 
 
 @cache
-def encoder(model: str) -> Encoder:
+def encoder(model: str) -> WordCodes:
     """One encoder for all tasks of a worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(model)
+    tokenizer = Tokenizer.from_str(model)
+    # Texts may hold the strings of special tokens; they are ordinary text.
+    tokenizer.encode_special_tokens = True
+    return WordCodes(word_encoder(tokenizer))
 
 
 def encode_batches(model: str, end: int):
