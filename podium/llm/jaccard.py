@@ -4,8 +4,8 @@ Two sets whose Jaccard similarity is at least t share a token among the first
 n - ceil(t n) + 1 tokens of each, whatever order the tokens are put in. One
 order alone lets many strangers through, so candidates have to pass several:
 
-1. By hash. The first quarter of each set has to hold a fair number of tokens
-   that other documents have too. This drops most documents, which resemble no
+1. By hash. The first three tenths of each set have to hold a fair number of
+   tokens that other documents have too. This drops most documents, which resemble no
    other, before their full sets are moved.
 2. Rarest token first. Documents that share a token here become candidates;
    passages common to many documents come last in this order.
@@ -54,13 +54,13 @@ def similar(common: Column, n: Column, m: Column, percent: int) -> Column:
 def with_company(sets: DataFrame, percent: int) -> DataFrame:
     """The doc_ids whose first tokens by hash are shared often enough for a similar document to exist.
 
-    sets has doc_id, n and first: the first spare(n) + 1 + n / 20 tokens. Of
-    these a similar document has 1 + n / 20 at least among its own.
+    sets has doc_id, n and first: the first spare(n) + 1 + n / 10 tokens. Of
+    these a similar document has 1 + n / 10 at least among its own.
     """
     tokens = sets.where("n > 0").select("doc_id", "n", F.explode("first").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1").select("token")
     found = tokens.join(shared, "token").groupBy("doc_id", "n").count()
-    return found.where("count > floor(n / 20)").select(F.col("doc_id").alias("id")).distinct()
+    return found.where("count > floor(n / 10)").select(F.col("doc_id").alias("id")).distinct()
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -83,30 +83,37 @@ def compare(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """(token, node, n) for the rarest tokens of each node, those that other nodes have too."""
+    """(token, node, n, at, alone) for the rarest tokens of each node, those that other nodes have too.
+
+    at is the token's place in the node's order, from 0, and alone the number of
+    tokens that no other node has; these come first in the order.
+    """
     tokens = nodes.select("node", F.size("tokens").alias("n"), F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     shared = tokens.join(counts, "token").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared")
     )
-    # Tokens that no other node has come first in the order and fill the rest of the prefix.
-    alone = F.col("n") - F.size("shared")
-    prefix = F.slice("shared", 1, F.greatest(spare(F.col("n"), percent) + 1 - alone, F.lit(0)))
-    return shared.select("node", "n", F.explode(prefix).alias("at")).select("at.token", "node", "n")
+    shared = shared.withColumn("alone", F.col("n") - F.size("shared"))
+    prefix = F.slice("shared", 1, F.greatest(spare(F.col("n"), percent) + 1 - F.col("alone"), F.lit(0)))
+    placed = shared.select("node", "n", "alone", F.posexplode(prefix).alias("after", "in_order"))
+    return placed.select("in_order.token", "node", "n", (F.col("after") + F.col("alone")).alias("at"), "alone")
 
 
-def close_in_size(percent: int) -> Column:
-    return (100 * F.col("n") >= percent * F.col("m")) & (100 * F.col("m") >= percent * F.col("n"))
+def may_match(percent: int) -> Column:
+    """Whether two sets (n tokens, m tokens) can be similar if this token, at places at and bt, is their first in common."""
+    left = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("bt"))
+    return (100 + percent) * left >= percent * (F.col("n") + F.col("m"))
 
 
 def links_between(nodes: DataFrame, percent: int) -> DataFrame:
     """(node, root) for every node with a similar one. nodes has node and tokens, each node once."""
     groups = stage(candidates(nodes, percent), "candidates")
-    pivots = groups.groupBy("token").agg(F.min(F.struct("node", "n")).alias("pivot"))
+    # The member with the fewest tokens of its own is most likely what the others were copied from.
+    pivots = groups.groupBy("token").agg(F.min(F.struct("alone", "node", "n", "at")).alias("pivot"))
     pairs = groups.join(pivots, "token").select(
-        F.col("node").alias("a"), F.col("pivot.node").alias("b"), "n", F.col("pivot.n").alias("m")
+        F.col("node").alias("a"), F.col("pivot.node").alias("b"), "n", "at", F.col("pivot.n").alias("m"), F.col("pivot.at").alias("bt")
     )
-    pairs = pairs.where("a != b").where(close_in_size(percent)).select("a", "b").distinct()
+    pairs = pairs.where("a != b").where(may_match(percent)).select("a", "b").distinct()
     links = stage(compare(pairs, nodes, percent), "links")
 
     known = connected_components(links)
@@ -118,9 +125,9 @@ def links_between(nodes: DataFrame, percent: int) -> DataFrame:
     main = main.where("roots > 1").select("token", F.col("main.root").alias("main"))
     apart = placed.join(main, "token")
     outside = apart.where("root != main").select(
-        "token", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("other")
+        "token", F.col("node").alias("b"), F.col("n").alias("m"), F.col("at").alias("bt"), F.col("root").alias("other")
     )
-    rest = apart.join(outside, "token").where("root != other").where(close_in_size(percent))
+    rest = apart.join(outside, "token").where("root != other").where(may_match(percent))
     rest = rest.where((F.col("root") == F.col("main")) | (F.col("node") < F.col("b")))
     rest = rest.select(F.col("node").alias("a"), "b").distinct()
     return connected_components(links.union(compare(rest, nodes, percent)))
@@ -139,20 +146,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
 
     def signed(t: Column) -> Column:
         n = F.size(t)
-        first = F.slice(t, 1, spare(n, percent) + 1 + F.floor(n / 20).cast("int"))
-        return F.struct(n.alias("n"), F.xxhash64(t).alias("node"), first.alias("first"))
+        first = F.slice(t, 1, spare(n, percent) + 1 + F.floor(n / 10).cast("int"))
+        return F.struct(n.alias("n"), F.xxhash64(t).alias("set"), first.alias("first"))
 
     sets = stage(docs.select("doc_id", let(tokens, signed).alias("s")).select("doc_id", "s.*"), "sets")
     kept = with_company(sets, percent)
     near = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    near = near.select(tokens.alias("tokens")).select(F.xxhash64("tokens").alias("node"), "tokens")
-    nodes = stage(near.groupBy("node").agg(F.first("tokens").alias("tokens")), "nodes")
-    linked = links_between(nodes, percent)
-    classes = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
-    placed = stage(classes.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")), "classes")
+    near = near.select(tokens.alias("tokens")).select(F.xxhash64("tokens").alias("set"), "tokens")
+    nodes = near.groupBy("set").agg(F.first("tokens").alias("tokens"))
+    # Short numbers take less room than hashes in all that follows; staged, they stay as they are.
+    nodes = stage(nodes.select(F.monotonically_increasing_id().alias("node"), "set", "tokens"), "nodes")
+    roots = links_between(nodes.drop("set"), percent).join(nodes.drop("tokens"), "node")
+    linked = roots.select("set", F.col("root").cast("string").alias("root"))
+    classes = sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
+    own = F.concat(F.lit("set "), F.col("set"))
+    placed = stage(classes.join(linked, "set", "left").withColumn("root", F.coalesce("root", own)), "classes")
     components = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_node = placed.join(components, "root").select("node", "component_id")
-    return sets.join(by_node, "node", "left").select(
+    by_set = placed.join(components, "root").select("set", "component_id")
+    return sets.join(by_set, "set", "left").select(
         "doc_id",
         F.col("n").cast("long").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
