@@ -166,7 +166,7 @@ class Model:
         grads["input"][found] = np.add.reduceat(flat[order], starts, axis=0)
         return grads, last
 
-    def train(self, docs: list[np.ndarray], moments: dict, rate: float, rows: int = 128) -> None:
+    def train(self, docs: list[np.ndarray], moments: dict, rate: float, rows: int = 512) -> None:
         """One pass over docs in place, with Adam steps; moments is kept by the caller between calls."""
         streams = Streams(docs, rows)
         state = np.zeros((len(streams.targets), self.units), dtype=np.float32)

@@ -27,8 +27,9 @@ END = "\n"
 SMOOTHING = 0.1
 CLASSES = 32
 TOKENS = 1024
-# Words whose counts every task gets, some 2 MB; those of all others are joined.
-COMMON = 150_000
+# Every task gets the counts of words that make up at least this share of all tokens; there can't be more than a
+# million of them, and texts have some ten thousands. The counts of all others are joined.
+COMMON_SHARE = 1e-6
 ROUNDS = 4
 RATE = 0.01
 
@@ -61,7 +62,8 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         whole = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
-        common = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(COMMON).collect()
+        common = counts.where((F.col("word") != END) & (F.col("n") >= COMMON_SHARE * (whole[0] or 0))).collect()
+        common.sort(key=lambda row: (-row["n"], row["word"]))
         index = {row["word"].encode(): i for i, row in enumerate(common)}
         return cls(index, np.array([row["n"] for row in common], dtype=float), whole[2] or 0, whole[0] or 0, whole[1])
 

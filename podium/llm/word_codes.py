@@ -8,7 +8,8 @@ import regex
 
 # The split that byte-level BPE vocabularies are made with: merges never cross it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-KNOWN_WORDS = 500_000
+# Some 250 MB.
+KNOWN_WORDS = 1_200_000
 
 
 class WordCodes:
