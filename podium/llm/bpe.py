@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from podium.llm.word_codes import WordCodes
 
@@ -85,7 +86,7 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(codes), dtype="<i4")))]
 
     rows = docs.drop("tokens")
-    schema = rows.drop("text").schema.add("tokens", "array<int>")
+    schema = rows.drop("text").schema.add("tokens", T.ArrayType(T.IntegerType()))
     return rows.mapInArrow(each_text(ranks, tokens, ["tokens"]), schema)
 
 

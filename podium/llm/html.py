@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
 # Blocks set off by a blank line, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset".split())
 BLOCKS = SPACED | frozenset(
