@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import count_where, ratio
-from podium.operators.quantiles import exact_quantiles
 from podium.operators.relational import conditional_counts
 from podium.plans.sql_common import ENTRIES_CTE
 
@@ -266,21 +265,23 @@ SELECT Sport, Season, min(Year) AS first_year, max(Year) AS last_year, count(DIS
 FROM entries GROUP BY Sport, Season"""
 
 
-def age_quartiles_by_sport(entries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def age_quartiles_by_sport(entries: DataFrame) -> DataFrame:
     """Per sport: how many entries have an age, and the exact quartiles of age.
 
-    Uses the exact distributed quantiles with one key per sport, so a sport
-    with a very large share of the entries is still never gathered into one
-    task; quartiles interpolate linearly between sorted ages.
+    Entries are first counted per sport and age, of which there are few, so a
+    sport with a large share of the entries stays small; quartiles interpolate
+    linearly between sorted ages.
     """
-    ages = entries.where(F.col("Sport").isNotNull() & F.col("Age").isNotNull()).select("Sport", "Age")
-    q = exact_quantiles(ages, "Sport", "Age", (0.25, 0.5, 0.75), accuracy)
-    return q.select(
+    ages = entries.where(F.col("Sport").isNotNull() & F.col("Age").isNotNull())
+    counts = ages.groupBy("Sport", "Age").agg(F.count("*").alias("n"))
+    quartiles = F.percentile("Age", [0.25, 0.5, 0.75], F.col("n"))
+    found = counts.groupBy("Sport").agg(F.sum("n").alias("entries_with_age"), quartiles.alias("q"))
+    return found.select(
         "Sport",
-        F.col("n").alias("entries_with_age"),
-        F.col("q0").alias("age_q1"),
-        F.col("q1").alias("age_median"),
-        F.col("q2").alias("age_q3"),
+        "entries_with_age",
+        F.col("q")[0].alias("age_q1"),
+        F.col("q")[1].alias("age_median"),
+        F.col("q")[2].alias("age_q3"),
     )
 
 

@@ -263,13 +263,17 @@ def preview_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.entry_preview(read_entries(spark, tables_dir))
 
 
-def _spread(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
-
-
 def ingest_entry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed entry rows of every landed entry file."""
-    return landing.ingest_entry_files(read_source_files(spark, tables_dir), spread=_spread(spark))
+    """Typed entry rows of every landed entry file.
+
+    The files are decoded once into the shared folder; unreadable ones are
+    saved beside the rows with their problems, and counted in the log.
+    """
+    work = new_work_dir(spark, "entry_files")
+    landing.decode_entry_files(read_source_files(spark, tables_dir), spread=True).write.parquet(f"{work}/decoded")
+    decoded = spark.read.parquet(f"{work}/decoded")
+    pipeline.save_unreadable(decoded, work)
+    return landing.typed_entries(decoded)
 
 
 def ingest_lookup_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,12 +283,12 @@ def ingest_lookup_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: readable or not, and its data-line count."""
-    return landing.ingest_file_report(read_source_files(spark, tables_dir), spread=_spread(spark))
+    return landing.ingest_file_report(read_source_files(spark, tables_dir), spread=True)
 
 
 def entry_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column types inferred from the landed entry files."""
-    return landing.infer_entry_file_types(read_source_files(spark, tables_dir), spread=_spread(spark))
+    return landing.infer_entry_file_types(read_source_files(spark, tables_dir), spread=True)
 
 
 def build_denormalized_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -307,7 +311,7 @@ def build_attributes_medals_table(spark: SparkSession, tables_dir: str) -> DataF
 def files_to_study_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files to both saved study tables; returns the saved denormalized table."""
     tables = pipeline.files_to_study_tables(
-        spark, read_source_files(spark, tables_dir), new_work_dir(spark, "study"), spread=_spread(spark)
+        spark, read_source_files(spark, tables_dir), new_work_dir(spark, "study"), spread=True
     )
     return tables.denormalized
 

@@ -24,9 +24,7 @@ log = logging.getLogger(__name__)
 
 DENORMALIZED_TABLE = "denormalized"
 ATTRIBUTES_MEDALS_TABLE = "attributes_medals"
-
-# How many unreadable files are named in the log; all of them are returned.
-LOGGED_UNREADABLE = 100
+UNREADABLE_FOLDER = "unreadable_files"
 
 
 def build_denormalized_table(
@@ -52,6 +50,16 @@ def build_attributes_medals_table(
     return catalog.table_scan(spark, name)
 
 
+def save_unreadable(decoded: DataFrame, work_dir: str) -> DataFrame:
+    """Save (path, problem) of every unreadable file under work_dir; returns the saved list."""
+    path = f"{work_dir}/{UNREADABLE_FOLDER}"
+    landing.unreadable_files(decoded).write.mode("errorifexists").parquet(path)
+    saved = decoded.sparkSession.read.parquet(path)
+    if skipped := saved.count():
+        log.warning("skipped %d unreadable files, listed in %s", skipped, path)
+    return saved
+
+
 @dataclass
 class StudyTables:
     denormalized: DataFrame
@@ -63,7 +71,7 @@ def files_to_study_tables(
     spark: SparkSession,
     files: DataFrame,
     work_dir: str,
-    spread: int | None = None,
+    spread: bool = False,
 ) -> StudyTables:
     """Landed files to the two saved study tables.
 
@@ -74,17 +82,14 @@ def files_to_study_tables(
     3. Compute ``attributes_medals`` from the saved table (not from the
        files again) and save it under ``{work_dir}/attributes_medals``.
 
-    Unreadable files are returned (the first ones also logged by path); they
-    do not stop the run.
+    Unreadable files do not stop the run: all of them are returned and saved,
+    with their problems, under ``{work_dir}/unreadable_files``.
     """
     staging = f"{work_dir}/staging-{uuid.uuid4().hex[:12]}"
     landing.decode_entry_files(files, spread=spread).write.mode("errorifexists").parquet(staging)
     decoded = spark.read.parquet(staging)
 
-    unreadable = landing.unreadable_files(decoded)
-    # Only a bounded sample reaches the log; the full list is in the result.
-    for row in unreadable.limit(LOGGED_UNREADABLE).collect():
-        log.warning("skipped unreadable file %s: %s", row["path"], row["problem"])
+    unreadable = save_unreadable(decoded, work_dir)
 
     entries = landing.typed_entries(decoded)
     lookup = landing.ingest_lookup_file(files)

@@ -58,6 +58,9 @@ def save_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
+    if "." not in name:
+        # Without its database the name could mean a session view.
+        name = f"{spark.catalog.currentDatabase()}.{name}"
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; replacing it would delete its data")

@@ -59,7 +59,10 @@ def start_entry_ingest(
     triggers. Restarting with the same ``checkpoint_dir`` resumes after the
     last committed batch.
     """
-    decoded = landing.decode_entry_files(landed.select("path", "content"), prefix)
+    # A path listed again is the same file; the checkpoint remembers the paths
+    # seen. Dealing the files out by path also spreads them over tasks.
+    files = landing.entry_files(landed.select("path", "content"), prefix).dropDuplicates(["path"])
+    decoded = landing.decode_entry_files(files, prefix)
     typed = cast_text_columns(decoded, ENTRY_SCHEMA, keep=STATUS_COLUMNS)
     writer = (
         typed.writeStream.format("parquet")

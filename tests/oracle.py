@@ -10,6 +10,11 @@ import duckdb
 TABLES = ("athlete_events", "noc_regions", "source_files")
 
 
+def data_root() -> str:
+    """The folder that holds the test tables by scale."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in TABLES:

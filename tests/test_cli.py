@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from podium.__main__ import available_jobs, main
 
 

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from podium.plans import model, warehouse
 from podium.sources.tables import clean_entries, clean_lookup
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from oracle import assert_same_rows, duck
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E

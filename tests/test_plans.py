@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from oracle import data_root
 from podium.plans import jobs
 from podium.sources.tables import read_entries, read_lookup
 from podium.operators.relational import left_lookup_join

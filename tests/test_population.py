@@ -13,7 +13,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from oracle import data_root
 from oracle import duck, spark_rows, _key, _same
 from podium.plans import analyses as A
 from podium.plans import jobs
