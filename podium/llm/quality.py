@@ -118,7 +118,11 @@ def host_verdicts(measured: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
 
 
 def judge(
-    docs: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE, carry: list[str] | None = None
+    docs: DataFrame,
+    host: str = "source",
+    max_rate: float = MAX_HOST_RATE,
+    carry: list[str] | None = None,
+    staged: bool = True,
 ) -> DataFrame:
     """docs with one more column, judged: the MEASURES, base_failed and kept.
 
@@ -130,7 +134,9 @@ def judge(
     """
     carried = [c for c in (docs.columns if carry is None else carry) if c != "judged"]
     rows = F.struct(*carried).alias("row") if carried else F.struct(F.lit(None).alias("none")).alias("row")
-    measured = stage(docs.select(rows, F.col(host).alias("host"), measure(F.col("text")).alias("m")), "measured")
+    measured = docs.select(rows, F.col(host).alias("host"), measure(F.col("text")).alias("m"))
+    if staged:
+        measured = stage(measured, "measured")
     verdicts = host_verdicts(measured, max_rate)
     rejected = stage(verdicts.where("rejected").select(F.col("host").alias("bad_host"), "rejected"), "rejected")
     broken = failures(F.col("m"))
@@ -143,7 +149,7 @@ def judge(
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    return judge(docs).where("judged.kept").select(*docs.columns)
+    return judge(docs, staged=False).where("judged.kept").select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
