@@ -65,8 +65,7 @@ TEMPLATES = [
 
 def normal_words(text: Column) -> Column:
     """Lower-case words without punctuation."""
-    plain = F.btrim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def word_pairs(words: Column) -> Column:

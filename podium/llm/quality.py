@@ -129,8 +129,9 @@ def judge(
     Every input row gives one row with the columns in carry (all unless given).
     A document is kept if it passes the base rules (at least 20 words, at most
     30 % of them repeated) and its host isn't rejected. An input column named
-    judged is replaced. Texts are measured once: the measured rows are staged
-    in the shared folder, counted by host, then joined with the verdicts.
+    judged is replaced. If staged, the measured rows are written to the shared
+    folder before they are counted by host; else texts are measured twice,
+    which costs less room when they are carried along.
     """
     carried = [c for c in (docs.columns if carry is None else carry) if c != "judged"]
     rows = F.struct(*carried).alias("row") if carried else F.struct(F.lit(None).alias("none")).alias("row")
