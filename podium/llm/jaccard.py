@@ -4,8 +4,8 @@ Two sets whose Jaccard similarity is at least t share a token among the first
 n - ceil(t n) + 1 tokens of each, whatever order the tokens are put in. One
 order alone lets many strangers through, so candidates have to pass several:
 
-1. By hash. The first three tenths of each set have to hold a fair number of
-   tokens that other documents have too. This drops most documents, which resemble no
+1. By hash. The first quarter of each set has to hold a fair number of tokens
+   that other documents have too. This drops most documents, which resemble no
    other, before their full sets are moved.
 2. Rarest token first. Documents that share a token here become candidates;
    passages common to many documents come last in this order.
@@ -54,13 +54,13 @@ def similar(common: Column, n: Column, m: Column, percent: int) -> Column:
 def with_company(sets: DataFrame, percent: int) -> DataFrame:
     """The doc_ids whose first tokens by hash are shared often enough for a similar document to exist.
 
-    sets has doc_id, n and first: the first spare(n) + 1 + n / 10 tokens. Of
-    these a similar document has 1 + n / 10 at least among its own.
+    sets has doc_id, n and first: the first spare(n) + 1 + n / 20 tokens. Of
+    these a similar document has 1 + n / 20 at least among its own.
     """
     tokens = sets.where("n > 0").select("doc_id", "n", F.explode("first").alias("token"))
     shared = tokens.groupBy("token").count().where("count > 1").select("token")
     found = tokens.join(shared, "token").groupBy("doc_id", "n").count()
-    return found.where("count > floor(n / 10)").select(F.col("doc_id").alias("id")).distinct()
+    return found.where("count > floor(n / 20)").select(F.col("doc_id").alias("id")).distinct()
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -146,7 +146,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
 
     def signed(t: Column) -> Column:
         n = F.size(t)
-        first = F.slice(t, 1, spare(n, percent) + 1 + F.floor(n / 10).cast("int"))
+        first = F.slice(t, 1, spare(n, percent) + 1 + F.floor(n / 20).cast("int"))
+        # 48 bits take less room; tokens that become equal only let more documents through this first filter.
+        first = F.transform(first, lambda token: F.shiftright(token, 16))
         return F.struct(n.alias("n"), F.xxhash64(t).alias("set"), first.alias("first"))
 
     sets = stage(docs.select("doc_id", let(tokens, signed).alias("s")).select("doc_id", "s.*"), "sets")
