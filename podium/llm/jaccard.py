@@ -152,15 +152,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
         return F.struct(n.alias("n"), F.xxhash64(t).alias("set"), first.alias("first"))
 
     sets = stage(docs.select("doc_id", let(tokens, signed).alias("s")).select("doc_id", "s.*"), "sets")
-    kept = with_company(sets, percent)
-    near = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    near = near.select(tokens.alias("tokens")).select(F.xxhash64("tokens").alias("set"), "tokens")
-    nodes = near.groupBy("set").agg(F.first("tokens").alias("tokens"))
+    classes = sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
+    # One document speaks for all with the same set, so their texts aren't grouped.
+    kept = classes.join(with_company(sets, percent), F.col("least").eqNullSafe(F.col("id")), "left_semi")
+    near = docs.select("doc_id", "text").join(kept, F.col("doc_id").eqNullSafe(F.col("least")))
     # Short numbers take less room than hashes in all that follows; staged, they stay as they are.
-    nodes = stage(nodes.select(F.monotonically_increasing_id().alias("node"), "set", "tokens"), "nodes")
+    nodes = stage(near.select(F.monotonically_increasing_id().alias("node"), "set", tokens.alias("tokens")), "nodes")
+    # Other texts under the same doc_id are left out.
+    nodes = nodes.where(F.xxhash64("tokens") == F.col("set"))
     roots = links_between(nodes.drop("set"), percent).join(nodes.drop("tokens"), "node")
-    linked = roots.select("set", F.col("root").cast("string").alias("root"))
-    classes = sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
+    linked = roots.select("set", F.col("root").cast("string").alias("root")).distinct()
     own = F.concat(F.lit("set "), F.col("set"))
     placed = stage(classes.join(linked, "set", "left").withColumn("root", F.coalesce("root", own)), "classes")
     components = placed.groupBy("root").agg(F.min("least").alias("component_id"))
