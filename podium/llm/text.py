@@ -11,6 +11,8 @@ from podium.runtime import new_work_dir
 
 # ASCII white space; everything else belongs to a word.
 GAP = r"[\x20\x09-\x0D]+"
+# Spark's setting to remove an execution's shuffle files when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -48,8 +50,14 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write df once to the shared folder and read it back.
 
     This cuts the lineage: what follows neither computes df again nor depends
-    on executors that held its shuffle files.
+    on executors that held its shuffle files, which are removed at once.
     """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose)
+    before = spark.conf.get(CLEAN_SHUFFLES, "false")
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
