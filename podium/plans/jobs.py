@@ -19,17 +19,20 @@ from podium.plans import warehouse as W
 from podium.plans import quality as Q
 from podium.plans import pipeline
 from podium.plans import population as P
+from podium.plans import results_book as B
 from podium.runtime import new_work_dir
 from podium.schemas import SOURCE_FILES_SCHEMA
 from podium.sources import catalog, landing
 from podium.functions.missing import normalize_missing
 from podium.sources.tables import (
     clean_entries,
+    clean_hosts,
     clean_lookup,
     raw_in,
     read_entries,
     read_lookup,
     read_source_files,
+    table_path,
 )
 from podium.streaming import incremental
 
@@ -125,7 +128,7 @@ def gold_leaderboard_2000_2016(spark: SparkSession, tables_dir: str) -> DataFram
 def population_vs_performance(spark: SparkSession, tables_dir: str, population: DataFrame) -> DataFrame:
     """Per region: the caller's population figure, golds 2000 to 2016 and a
     populous flag (20 million or more). ``population`` has columns region and
-    population; the Games tables carry no such figures."""
+    population."""
     gold = read_entries(spark, tables_dir, raw_in("Medal", ["Gold"]))
     return P.population_vs_performance(A.denormalize(gold, read_lookup(spark, tables_dir)), population)
 
@@ -272,7 +275,7 @@ def ingest_entry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "entry_files")
     landing.decode_entry_files(read_source_files(spark, tables_dir), spread=True).write.parquet(f"{work}/decoded")
     decoded = spark.read.parquet(f"{work}/decoded")
-    pipeline.save_unreadable(decoded, work)
+    landing.save_unreadable(decoded, work)
     return landing.typed_entries(decoded)
 
 
@@ -416,3 +419,42 @@ def age_quartiles_by_sport(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sport_programme(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sport and season: first and last year, editions, events and entries."""
     return E.sport_programme(clean_entries(spark, tables_dir))
+
+
+def team_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team: athletes by sex, Games, sports, years and medals."""
+    return B.team_summary(clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir))
+
+
+def event_podiums(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nations on the podium of every event of every Games."""
+    return B.event_podiums(clean_entries(spark, tables_dir))
+
+
+def physique_medal_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sport and sex: correlation of height and weight with winning a medal."""
+    return B.physique_medal_correlation(clean_entries(spark, tables_dir))
+
+
+def medal_share_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The host region's share of the medals at its own Games and at all others."""
+    return B.medal_share_by_host(
+        clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir), clean_hosts(spark, tables_dir)
+    )
+
+
+def merge_landed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the landed entry files into the entry table, each distinct valid row once."""
+    return pipeline.merge_entries(
+        clean_entries(spark, tables_dir),
+        ingest_entry_files(spark, tables_dir),
+        clean_lookup(spark, tables_dir),
+        new_work_dir(spark, pipeline.ENTRY_HISTORY_TABLE),
+    )
+
+
+def golds_by_known_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Golds 2000 to 2016 against each region's largest population in those years."""
+    people = spark.read.parquet(table_path(tables_dir, "region_population"))
+    recent = people.where(F.col("Year").between(P.RECENT_START, P.RECENT_END))
+    return population_vs_performance(spark, tables_dir, recent)

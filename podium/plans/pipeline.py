@@ -11,20 +11,20 @@ archives.
 
 from __future__ import annotations
 
-import logging
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans.analyses import attributes_medals, denormalize
+from podium.operators.relational import left_lookup_join
+from podium.plans.quality import split_valid_entries
+from podium.schemas import DENORMALIZED_COLUMNS
 from podium.sources import catalog, landing
 
-log = logging.getLogger(__name__)
-
 DENORMALIZED_TABLE = "denormalized"
 ATTRIBUTES_MEDALS_TABLE = "attributes_medals"
-UNREADABLE_FOLDER = "unreadable_files"
+ENTRY_HISTORY_TABLE = "entry_history"
 
 
 def build_denormalized_table(
@@ -50,16 +50,6 @@ def build_attributes_medals_table(
     return catalog.table_scan(spark, name)
 
 
-def save_unreadable(decoded: DataFrame, work_dir: str) -> DataFrame:
-    """Save (path, problem) of every unreadable file under work_dir; returns the saved list."""
-    path = f"{work_dir}/{UNREADABLE_FOLDER}"
-    landing.unreadable_files(decoded).write.mode("errorifexists").parquet(path)
-    saved = decoded.sparkSession.read.parquet(path)
-    if skipped := saved.count():
-        log.warning("skipped %d unreadable files, listed in %s", skipped, path)
-    return saved
-
-
 @dataclass
 class StudyTables:
     denormalized: DataFrame
@@ -89,10 +79,26 @@ def files_to_study_tables(
     landing.decode_entry_files(files, spread=spread).write.mode("errorifexists").parquet(staging)
     decoded = spark.read.parquet(staging)
 
-    unreadable = save_unreadable(decoded, work_dir)
+    unreadable = landing.save_unreadable(decoded, work_dir)
 
     entries = landing.typed_entries(decoded)
     lookup = landing.ingest_lookup_file(files)
     d = build_denormalized_table(spark, entries, lookup, f"{work_dir}/{DENORMALIZED_TABLE}")
     am = build_attributes_medals_table(spark, d, f"{work_dir}/{ATTRIBUTES_MEDALS_TABLE}")
     return StudyTables(d, am, unreadable)
+
+
+def merge_entries(held: DataFrame, landed: DataFrame, lookup: DataFrame, work_dir: str) -> DataFrame:
+    """Merge landed entries into those already held and save them as ``entry_history``.
+
+    Takes normalized tables. Rows that break a value rule are saved with their
+    reason under ``{work_dir}/set_aside``. Of the others each distinct row stays
+    once, so landing a file again adds nothing, and gets the region and notes of
+    its committee code. Returns the saved table.
+    """
+    spark = held.sparkSession
+    valid, broken = split_valid_entries(held.unionByName(landed))
+    broken.write.mode("errorifexists").parquet(f"{work_dir}/set_aside")
+    merged = left_lookup_join(valid.distinct(), lookup.distinct(), "NOC").select(*DENORMALIZED_COLUMNS)
+    catalog.save_table(merged, ENTRY_HISTORY_TABLE, f"{work_dir}/{ENTRY_HISTORY_TABLE}")
+    return catalog.table_scan(spark, ENTRY_HISTORY_TABLE)

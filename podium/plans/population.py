@@ -1,8 +1,8 @@
 """Population against performance: do populous regions win more golds?
 
 The hypothesis from the write-up: if talent is spread evenly, a region with
-more people has more talented athletes and so wins more. The Games tables
-hold no population figures, so the caller supplies them as a DataFrame with
+more people has more talented athletes and so wins more. The caller
+supplies the population figures as a DataFrame with
 ``region`` (the lookup's region name) and ``population``. ``d`` is the
 denormalized entry table (see :func:`podium.plans.analyses.denormalize`).
 

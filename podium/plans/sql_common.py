@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 TOKEN_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 
 
-def _clean_select(schema: T.StructType, source: str) -> str:
+def clean_select(schema: T.StructType, source: str) -> str:
     parts = []
     for f in schema.fields:
         if isinstance(f.dataType, T.StringType):
@@ -29,10 +29,10 @@ def _clean_select(schema: T.StructType, source: str) -> str:
 
 
 # entries: athlete_events with missing markers as NULL.
-ENTRIES_CTE = f"entries AS ({_clean_select(ENTRY_SCHEMA, 'athlete_events')})"
+ENTRIES_CTE = f"entries AS ({clean_select(ENTRY_SCHEMA, 'athlete_events')})"
 
 # lookup: noc_regions with missing markers as NULL.
-LOOKUP_CTE = f"lookup AS ({_clean_select(LOOKUP_SCHEMA, 'noc_regions')})"
+LOOKUP_CTE = f"lookup AS ({clean_select(LOOKUP_SCHEMA, 'noc_regions')})"
 
 _D_SELECT = ", ".join(
     f"l.{c}" if c in ("region", "notes") else f"e.{c}" for c in DENORMALIZED_COLUMNS

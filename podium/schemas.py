@@ -37,6 +37,14 @@ LOOKUP_SCHEMA = T.StructType(
     ]
 )
 
+HOST_SCHEMA = T.StructType(
+    [
+        T.StructField("Games", T.StringType()),
+        T.StructField("City", T.StringType()),
+        T.StructField("NOC", T.StringType()),
+    ]
+)
+
 # Layout of a landed-file listing; it equals what Spark's binaryFile source yields.
 SOURCE_FILES_SCHEMA = T.StructType(
     [

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("athlete_events", "noc_regions", "source_files")
+TABLES = ("athlete_events", "noc_regions", "source_files", "games_hosts")
 
 
 def data_root() -> str:

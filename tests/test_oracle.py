@@ -17,6 +17,7 @@ from podium.plans import entry_analyses as E
 from podium.plans import jobs
 from podium.plans import profiling as R
 from podium.plans import quality as Q
+from podium.plans import results_book as B
 from podium.plans import sql_common
 
 CASES = [
@@ -65,6 +66,10 @@ CASES = [
     (jobs.athlete_careers, E.ATHLETE_CAREERS_SQL),
     (jobs.age_quartiles_by_sport, E.AGE_QUARTILES_BY_SPORT_SQL),
     (jobs.sport_programme, E.SPORT_PROGRAMME_SQL),
+    (jobs.team_summary, B.TEAM_SUMMARY_SQL),
+    (jobs.event_podiums, B.EVENT_PODIUMS_SQL),
+    (jobs.physique_medal_correlation, B.PHYSIQUE_MEDAL_CORRELATION_SQL),
+    (jobs.medal_share_by_host, B.MEDAL_SHARE_BY_HOST_SQL),
 ]
 
 ORDERED = {jobs.preview_entries, jobs.gold_leaderboard_2000_2016}
