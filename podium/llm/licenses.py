@@ -80,6 +80,18 @@ def passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(full), F.split(full, r"\n\s*\n"), F.split(full, "\n")))
 
 
+def prepared(spark: SparkSession, templates: list[tuple[str, str]]) -> Column:
+    """The templates as one constant: name, number of words and word pairs of each.
+
+    They are split here, once; as part of the plan Spark would split them again
+    for every passage.
+    """
+    words = spark.createDataFrame(templates, "name string, text string").select("name", normal_words(F.col("text")).alias("w"))
+    rows = words.select("name", F.size("w").alias("words"), word_pairs(F.col("w")).alias("pairs")).collect()
+    fields = ("name", "words", "pairs")
+    return F.array(*(F.struct(*(F.lit(row[f]).alias(f) for f in fields)) for row in rows))
+
+
 def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = LEAST) -> DataFrame:
     """(doc_id, passage, license, similarity): each passage that matches a template, with the best match.
 
@@ -91,14 +103,11 @@ def scan(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: f
     so nothing is shuffled or joined.
     """
     ratio = (2 - least) / least
-    known = []
-    for name, text in templates:
-        words = normal_words(F.lit(text))
-        known.append(F.struct(F.lit(name).alias("name"), F.size(words).alias("words"), word_pairs(words).alias("pairs")))
+    known = prepared(docs.sparkSession, templates)
 
     def best(words: Column) -> Column:
         n = F.size(words)
-        close = F.filter(F.array(*known), lambda t: (n <= t["words"] * ratio) & (t["words"] <= n * ratio))
+        close = F.filter(known, lambda t: (n <= t["words"] * ratio) & (t["words"] <= n * ratio))
 
         def likeness(pairs: Column, t: Column) -> Column:
             share = 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))
