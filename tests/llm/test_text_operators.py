@@ -80,6 +80,13 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 5, 6}
 
 
+def test_repeated_passages_of_short_lines_go(spark):
+    menu = "".join(f"Dish {i}\n" for i in range(30))
+    found = [(1, f"Monday\n{menu}Closed at ten"), (2, f"Tuesday\n{menu}Open all night"), (3, "Yes. No. Yes. Alone."), (4, "Yes. No. Yes. Together.")]
+    out = {r.doc_id: r.text for r in lines.remove_repeats(spark.createDataFrame(found, "doc_id long, text string")).collect()}
+    assert out == dict(found) | {2: "Tuesday\nOpen all night"}
+
+
 def test_line_removal_gives_every_row(docs, rows):
     assert lines.remove_repeats(docs).count() == len(rows)
 
