@@ -1,7 +1,8 @@
 """Removal of passages that repeat an earlier one anywhere in the collection.
 
-A text is cut into lines, at line breaks and after sentence ends. Every run of
-three lines is hashed; a run that occurs again, in the same or another document,
+A text is cut into lines, at line breaks and after sentence ends, and long
+sentences further at places set by their words, so that a passage of 50 words
+holds three whole lines wherever it starts. Every run of three lines is hashed; a run that occurs again, in the same or another document,
 is removed everywhere but at its first place. Overlapping runs merge, so a longer
 repeated passage goes as a whole; whether it is long enough to matter is judged
 after that, so passages made of short lines go as well.
@@ -24,6 +25,11 @@ from podium.llm.text import stage
 WINDOW = 3
 # Shorter passages ("Yes. No. Yes.") recur by chance.
 MIN_CHARS = 80
+# No line has more words than this. A passage of n words shares all cuts with its copy but for those in its first and
+# last LONG words, so 4 * LONG words hold three whole lines.
+LONG = 12
+# As many words don't recur by chance, however short they are.
+MANY_WORDS = 24
 # Texts are cut in parts of about so many bytes, which bounds memory.
 PART_BYTES = 1 << 20
 
@@ -62,6 +68,27 @@ class Hasher:
         return mixed((self.sums[end] - self.sums[start]) * self.back[start])
 
 
+def extreme(x: np.ndarray, width: int, of: np.ufunc) -> np.ndarray:
+    """The least or greatest of every `width` neighbours."""
+    size = 1
+    while 2 * size <= width:
+        x, size = of(x[:-size], x[size:]), 2 * size
+    return of(x[: size - width], x[width - size :]) if size < width else x
+
+
+def cuts(hashes: np.ndarray, line: np.ndarray, width: int = LONG) -> np.ndarray:
+    """Whether to cut after each word: it has the least hash of some `width` neighbouring words of its line.
+
+    So there is a cut among any `width` words, and only words that near decide on it.
+    """
+    if len(hashes) < width:
+        return np.zeros(len(hashes), dtype=bool)
+    least = extreme(hashes, width, np.minimum)
+    least[line[width - 1 :] != line[: len(line) - width + 1]] = 0
+    around = np.zeros(width - 1, dtype=np.uint64)
+    return extreme(np.concatenate((around, least, around)), width, np.maximum) == hashes
+
+
 @dataclass
 class Lines:
     """The lines with a word of several texts, in order.
@@ -77,6 +104,7 @@ class Lines:
     end: np.ndarray
     left: np.ndarray
     right: np.ndarray
+    words: np.ndarray
     hash: np.ndarray
 
     @classmethod
@@ -92,13 +120,16 @@ class Lines:
         end = np.flatnonzero(word & ~np.append(inside, False)[: len(word)]) + 1
         line = np.cumsum(new, dtype=np.int32)[start]
         hasher = Hasher(data)
-        last = np.flatnonzero(np.diff(line, append=-1))
+        last = np.flatnonzero((np.diff(line, append=-1) != 0) | cuts(hasher.of(start, end) | np.uint64(1), line))
         first = np.append(0, last[:-1] + 1)[: len(last)]
         start, end, line = start[first], end[last], line[first]
         bounds = np.flatnonzero(new)
+        inner = np.diff(line) == 0
+        left, right = bounds[line - 1], bounds[line]
+        left[1:][inner] = right[:-1][inner] = end[:-1][inner]
         text = np.searchsorted(offsets, start, "right") - 1
         at = np.arange(len(text)) - np.searchsorted(text, text)
-        return cls(text, at, start, end, bounds[line - 1], bounds[line], hasher.of(start, end))
+        return cls(text, at, start, end, left, right, last - first + 1, hasher.of(start, end))
 
     def runs(self, window: int) -> tuple[np.ndarray, np.ndarray]:
         """The first line of every run of `window` lines, and the run's hash. A text of fewer lines is one run."""
@@ -154,6 +185,7 @@ def without(data: np.ndarray, offsets: np.ndarray, runs: list[np.ndarray], windo
     bounds = np.searchsorted(lines.text, np.arange(len(offsets)))
     chars = np.append(0, np.cumsum(data & 0xC0 != 0x80))
     chars = np.append(0, np.cumsum(chars[lines.end] - chars[lines.start]))
+    words = np.append(0, np.cumsum(lines.words))
     for i, firsts in enumerate(runs):
         covered = np.zeros(bounds[i + 1] - bounds[i] + 2, dtype=np.int8)
         for k in range(window):
@@ -162,7 +194,7 @@ def without(data: np.ndarray, offsets: np.ndarray, runs: list[np.ndarray], windo
         edges = np.flatnonzero(np.diff(covered)) + bounds[i]
         kept, at, removed = [], offsets[i], 0
         for a, b in zip(edges[::2], edges[1::2]):
-            if chars[b] - chars[a] >= min_chars:
+            if chars[b] - chars[a] >= min_chars or words[b] - words[a] >= MANY_WORDS:
                 kept.append(data[at : lines.left[a]].tobytes())
                 at, removed = lines.right[b - 1], removed + int(b - a)
         kept.append(data[at : offsets[i + 1]].tobytes())
@@ -189,7 +221,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, min_chars: int = MIN_C
     then the earliest in the text. Rows equal in doc_id and text are one
     document here and keep or lose the same lines. White space around lines and
     blank lines don't count. Repeated passages of fewer than min_chars
-    characters stay. Texts without repeats, null and empty ones stay as they
+    characters and MANY_WORDS words stay. Texts without repeats, null and empty ones stay as they
     are; a text that repeats others throughout becomes empty. An input column
     named removed_lines is replaced.
 

@@ -80,6 +80,28 @@ def test_repeated_passages_go_but_for_the_first(spark):
     assert {r.doc_id for r in kept.collect()} == {1, 2, 3, 5, 6}
 
 
+def test_repeated_passages_go_wherever_they_start(spark):
+    rng = np.random.default_rng(8)
+
+    def some(n: int, ends: float) -> str:
+        return " ".join(f"w{rng.integers(1e6)}" + "." * (rng.random() < ends) for _ in range(n))
+
+    found, passages = [], {}
+    for i in range(200):
+        # From one long sentence to many short ones.
+        passage = some(50, i % 5 / 20)
+        passages[1000 + i] = passage.split()
+        found += [(i, f"{some(i % 31, 0)} {passage} {some(i % 17, 0)}"), (1000 + i, f"{some(i % 13, 0)} {passage} {some(i % 29, 0)}")]
+    texts = dict(found)
+    for r in lines.remove_repeats(spark.createDataFrame(found, "doc_id long, text string")).collect():
+        if r.doc_id < 1000:
+            assert r.text == texts[r.doc_id]
+        else:
+            left = set(r.text.split())
+            assert sum(w in left for w in passages[r.doc_id]) < 2 * lines.LONG
+            assert left >= set(texts[r.doc_id].split()) - set(passages[r.doc_id])
+
+
 def test_repeated_passages_of_short_lines_go(spark):
     menu = "".join(f"Dish {i}\n" for i in range(30))
     found = [(1, f"Monday\n{menu}Closed at ten"), (2, f"Tuesday\n{menu}Open all night"), (3, "Yes. No. Yes. Alone."), (4, "Yes. No. Yes. Together.")]
