@@ -4,7 +4,9 @@ Every document is measured by itself (length, symbols, repetition). Rule
 failures are then counted per host, each host's failure rates are shrunk
 towards those of all hosts with a beta prior fitted to the hosts themselves,
 and a host is rejected with all its documents if a shrunken rate stays too
-high. A host with few documents thus needs more evidence than a large one.
+high. A host with few documents thus needs more evidence than a large one. At
+all other hosts, documents with too many symbols or repeated lines are rejected
+by themselves; the more often a host fails such a rule, the stricter it is there.
 """
 
 from __future__ import annotations
@@ -76,13 +78,21 @@ def measure(text: Column) -> Column:
     return let(by_word, collect)
 
 
-def failures(m: Column) -> dict[str, Column]:
-    """Which of the RULES a measured document breaks."""
+def failures(m: Column, symbols_rate: Column | None = None, repeated_lines_rate: Column | None = None) -> dict[str, Column]:
+    """Which of the RULES a measured document breaks.
+
+    With a host's failure rates the limits for symbols and repeated lines are
+    lower by that share. A document without either never breaks them.
+    """
+
+    def limit(length: Column, rate: Column | None) -> Column:
+        return length if rate is None else length * (1 - rate)
+
     return {
         "too_short": m["n_words"] < MIN_WORDS,
         "repetitive": 100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"],
-        "symbols": 3 * m["n_symbols"] > m["word_chars"],
-        "repeated_lines": 3 * m["n_dup_lines"] > m["n_words"],
+        "symbols": 3 * m["n_symbols"] > limit(m["word_chars"], symbols_rate),
+        "repeated_lines": 3 * m["n_dup_lines"] > limit(m["n_words"], repeated_lines_rate),
     }
 
 
@@ -128,7 +138,8 @@ def judge(
 
     Every input row gives one row with the columns in carry (all unless given).
     A document is kept if it passes the base rules (at least 20 words, at most
-    30 % of them repeated) and its host isn't rejected. An input column named
+    30 % of them repeated) and those for symbols and repeated lines, as strict
+    as its host's failure rates ask for, and its host isn't rejected. An input column named
     judged is replaced. If staged, the measured rows are written to the shared
     folder before they are counted by host; else texts are measured twice,
     which costs less room when they are carried along.
@@ -138,13 +149,13 @@ def judge(
     measured = docs.select(rows, F.col(host).alias("host"), measure(F.col("text")).alias("m"))
     if staged:
         measured = stage(measured, "measured")
-    verdicts = host_verdicts(measured, max_rate)
-    rejected = stage(verdicts.where("rejected").select(F.col("host").alias("bad_host"), "rejected"), "rejected")
-    broken = failures(F.col("m"))
+    verdicts = host_verdicts(measured, max_rate).select(F.col("host").alias("of_host"), "symbols_rate", "repeated_lines_rate", "rejected")
+    verdicts = stage(verdicts, "verdicts")
+    broken = failures(F.col("m"), F.col("symbols_rate"), F.col("repeated_lines_rate"))
     failed = broken["too_short"] | broken["repetitive"]
-    kept = ~failed & F.col("rejected").isNull()
+    kept = ~(failed | broken["symbols"] | broken["repeated_lines"] | F.col("rejected"))
     judged = F.struct(*(F.col("m")[x].alias(x) for x in MEASURES), failed.alias("base_failed"), kept.alias("kept"))
-    joined = measured.join(rejected, F.col("host").eqNullSafe(F.col("bad_host")), "left")
+    joined = measured.join(verdicts, F.col("host").eqNullSafe(F.col("of_host")), "left")
     return joined.select(*(F.col("row")[c].alias(c) for c in carried), judged.alias("judged"))
 
 

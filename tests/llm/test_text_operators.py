@@ -69,6 +69,18 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(60), 301, 302}
 
 
+def test_documents_full_of_symbols_go_and_clean_ones_stay(spark):
+    def marked(seed: int, every: int) -> str:
+        return " ".join(w + "###" * (i % every == 0) for i, w in enumerate(prose(seed, 60).split()))
+
+    menu = "\n".join(["a b"] * 25 + [f"only {i}" for i in range(12)])
+    found = [(i, prose(i, 60), "fine") for i in range(60)] + [(100, marked(100, 1), "fine"), (101, marked(101, 2), "fine"), (102, menu, "fine")]
+    # A third of this host's documents are full of symbols, so fewer are let pass.
+    found += [(200 + i, marked(i, 1) if i % 3 == 0 else prose(i, 60), "mixed") for i in range(60)] + [(300, marked(101, 2), "mixed")]
+    kept = quality.keep_good(spark.createDataFrame(found, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in kept.collect()} == {*range(60), 101, *(200 + i for i in range(60) if i % 3)}
+
+
 def test_repeated_passages_go_but_for_the_first(spark):
     passage = "This sentence stands in several texts. So does the one that follows it here. And this is the third of them."
     found = [(1, f"First text. {passage} Its own end."), (2, f"Second text.\n{passage}\nAnother end."), (3, "Alone. Yes. No."), (4, passage), (5, None), (6, "")]
