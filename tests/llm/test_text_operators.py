@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -197,6 +198,15 @@ def test_licences_are_found_and_prose_is_not(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_licences_are_found_among_other_words(spark):
+    bsd = next(t for name, t in licenses.TEMPLATES if name == "BSD-3-Clause" and len(t) > 500)
+    wrapped = "\n".join(textwrap.wrap(bsd, 70))
+    found = [(1, "Copyright 2024 Example Inc. Released under the MIT License. All else is prose."), (2, f"{prose(7, 40)}\n{wrapped}\n{prose(8, 300)}")]
+    got = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(found, "doc_id long, text string")).collect()}
+    assert (got[1].license, got[1].passage, got[1].similarity) == ("MIT", "Released under the MIT License", 1)
+    assert got[2].license == "BSD-3-Clause" and got[2].passage.startswith("Redistribution and use") and len(got) == 2
+
+
 def test_html_keeps_the_layout():
     page = "<title>no</title><p>One<p>two <b>bold</b><ul><li>a<li>b</ul><table><tr><td>long cell<td>x<tr><td>y<td>z</table><div style='display:none'>no</div>end<script>no</script>"
     assert html.render(page) == "One\n\ntwo bold\n\n- a\n- b\n\nlong cell  x\ny          z\n\nend"
@@ -204,6 +214,7 @@ def test_html_keeps_the_layout():
     assert html.render("<div>" * 3000 + "deep") == "deep"
 
 
+
 @pytest.fixture(scope="module")
 def ranks(spark):
     return bpe.read_ranks(spark, bpe.rank_file())
