@@ -83,7 +83,9 @@ def curve_keys(orders: int, seed: int = 0) -> Callable[[Iterable[pd.DataFrame]],
 
 
 def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
-    """The k nearest rows of every query, itself left out; ties go to the smaller id.
+    """The k nearest ids of every query, itself left out; ties go to the smaller id.
+
+    Rows that repeat an id, also a query's, count once, at the smallest distance.
 
     A matrix product finds those that may be among them, with room for its
     rounding; their distances are then computed from the differences.
@@ -94,13 +96,16 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     a, b = queries / scale, vectors / scale
     squares = (a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * (a @ b.T)
     squares[query_ids[:, None] == ids[None]] = np.inf
-    last = min(k, len(ids)) - 1
-    bound = np.partition(squares, last, axis=1)[:, last]
+    order = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.diff(ids[order], prepend=ids[order[0]] - 1))
+    by_id = squares if len(starts) == len(ids) else np.minimum.reduceat(squares[:, order], starts, axis=1)
+    last = min(k, len(starts)) - 1
+    bound = np.partition(by_id, last, axis=1)[:, last]
     slack = 1e-12 * ((a * a).sum(1) + (b * b).sum(1).max())
     q, row = np.nonzero((squares <= (bound + slack)[:, None]) & np.isfinite(squares))
     score = np.linalg.norm(a[q] - b[row], axis=1) * scale
     found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[row], "score": score})
-    found = found.sort_values(["query_id", "score", "vec_id"])
+    found = found.sort_values(["query_id", "score", "vec_id"]).drop_duplicates(["query_id", "vec_id"])
     return found[found.groupby("query_id").cumcount() < k]
 
 

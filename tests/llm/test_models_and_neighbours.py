@@ -62,4 +62,6 @@ def test_nearest_equals_all_distances(spark):
         want = np.lexsort((np.arange(400), distance))[:5].tolist()
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == query), key=lambda r: r.rank)] == want
     assert len(found) == 200
+    twice = neighbours.nearest(frame.union(frame).repartition(4), F.col("vec_id") % 10 == 0, k=5).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in twice} == {(r.query_id, r["rank"], r.vec_id) for r in found} and len(twice) == 200
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
