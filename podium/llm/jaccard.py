@@ -134,7 +134,14 @@ def links_between(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
-    """(doc_id, n_shingles, component_id), one row per row of docs.
+    """(doc_id, n_shingles, component_id), one row per row of docs; see families."""
+    return families(docs, percent, width).select("doc_id", "n_shingles", "component_id")
+
+
+def families(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
+    """(doc_id, text_hash, n_shingles, root, component_id), one row per row of docs.
+
+    root names the component, also one whose doc_ids are all null; it is null for texts without words.
 
     component_id is the smallest doc_id that can be reached over links, where two
     documents link if their shingle sets have a Jaccard similarity of at least
@@ -151,7 +158,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
         first = F.transform(first, lambda token: F.shiftright(token, 16))
         return F.struct(n.alias("n"), F.xxhash64(t).alias("set"), first.alias("first"))
 
-    sets = stage(docs.select("doc_id", let(tokens, signed).alias("s")).select("doc_id", "s.*"), "sets")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    sets = stage(docs.select("doc_id", text_hash, let(tokens, signed).alias("s")).select("doc_id", "text_hash", "s.*"), "sets")
     classes = sets.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("least"))
     # One document speaks for all with the same set, so their texts aren't grouped.
     kept = classes.join(with_company(sets, percent), F.col("least").eqNullSafe(F.col("id")), "left_semi")
@@ -165,10 +173,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
     own = F.concat(F.lit("set "), F.col("set"))
     placed = stage(classes.join(linked, "set", "left").withColumn("root", F.coalesce("root", own)), "classes")
     components = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_set = placed.join(components, "root").select("set", "component_id")
+    by_set = placed.join(components, "root").select("set", "root", "component_id")
     return sets.join(by_set, "set", "left").select(
         "doc_id",
+        "text_hash",
         F.col("n").cast("long").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("root")).alias("root"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
@@ -176,12 +186,23 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH)
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest doc_id.
 
-    Rows equal in doc_id leave one row; documents without words all stay.
+    Repeated rows leave one row, and a group whose doc_ids are all null leaves
+    one of them; documents without words all stay.
     """
-    found = near_duplicates(docs)
-    kept = found.where((F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    found = families(docs).groupBy("root", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "copies")).alias("least")
+    chosen = found.where("root IS NOT NULL").groupBy("root").agg(least).select("least.doc_id", "least.text_hash", "least.copies")
+    kept = chosen.union(found.where("root IS NULL").select("doc_id", "text_hash", F.lit(1).cast("long")))
+    kept = stage(kept.toDF("id", "text_hash", "copies"), "kept")
+
+    def rows(of: DataFrame) -> DataFrame:
+        same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+        return docs.join(of, same, "left_semi")
+
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return rows(kept)
+    return rows(kept.where("copies = 1")).union(rows(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def document_families(spark: SparkSession, tables_dir: str) -> DataFrame:

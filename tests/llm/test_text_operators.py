@@ -160,6 +160,13 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert {r.doc_id for r in jaccard.one_of_each(frame).collect()} == {d for d in want if want[d] == d}
 
 
+def test_one_of_each_leaves_one_of_repeated_and_unnamed_rows(spark):
+    a, b, c = (prose(s, 60) for s in (90, 91, 92))
+    found = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (3, c), (3, prose(93, 60)), (4, ""), (4, ""), (None, None)]
+    kept = jaccard.one_of_each(spark.createDataFrame(found, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (3, c), found[7], (4, ""), (4, ""), (None, None)])
+
+
 def test_near_duplicates_give_every_odd_row(docs, rows):
     assert jaccard.near_duplicates(docs).count() == len(rows)
 
