@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas svg math datalist".split())
+UNSEEN = frozenset("head title script style template noscript iframe object audio video canvas datalist".split())
+# Parts of drawings and formulas that browsers don't show.
+DRAWN_UNSEEN = frozenset("desc metadata defs symbol annotation annotation-xml".split())
+# Any other start tag ends the head.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Blocks set off by a blank line, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure fieldset".split())
 BLOCKS = SPACED | frozenset(
@@ -104,6 +108,8 @@ class Renderer(HTMLParser):
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             self.end_implied(*ENDS[tag])
         if tag in BLOCKS and "p" in self.open:
@@ -116,10 +122,10 @@ class Renderer(HTMLParser):
         if self.unseen:
             return
         found = dict(attrs)
-        if tag in UNSEEN or "hidden" in found or HIDDEN.search(found.get("style") or ""):
+        if tag in UNSEEN or (tag in DRAWN_UNSEEN and self.drawn()) or "hidden" in found or HIDDEN.search(found.get("style") or ""):
             self.unseen = len(self.open)
             return
-        if tag in BLOCKS:
+        if tag in BLOCKS or (tag == "text" and self.drawn()):
             self.out[-1].block(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
         if tag in ("ul", "ol", "menu"):
             start = found.get("start") or ""
@@ -136,6 +142,14 @@ class Renderer(HTMLParser):
         elif tag in ("td", "th") and self.tables:
             self.out.append(Lines())
 
+    def drawn(self) -> bool:
+        return "svg" in self.open or "math" in self.open
+
+    def end_head(self) -> None:
+        """End a head whose end tag was left out, when something comes that can't stand in it."""
+        if self.open and self.open[-1] == "head":
+            self.leave(self.open.pop())
+
     def handle_endtag(self, tag: str) -> None:
         if tag in VOID or tag not in self.open:
             return
@@ -172,10 +186,12 @@ class Renderer(HTMLParser):
                 self.out[-1].put(text)
         elif tag in ("ul", "ol", "menu") and self.lists:
             self.lists.pop()
-        if tag in BLOCKS:
+        if tag in BLOCKS or (tag == "text" and self.drawn()):
             self.out[-1].block(tag in SPACED and not (tag in ("ul", "ol") and self.lists))
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if self.unseen:
             return
         if "pre" in self.open or "textarea" in self.open:

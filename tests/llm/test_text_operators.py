@@ -221,6 +221,13 @@ def test_html_keeps_the_layout():
     assert html.render("<div>" * 3000 + "deep") == "deep"
 
 
+def test_html_shows_pages_without_body_tag_and_drawn_text():
+    assert html.render("<html><head><title>T</title><meta charset=utf-8><p>Hello") == "Hello"
+    assert html.render("<head><style>p {}</style>\n Hello <b>you</b></head>") == "Hello you"
+    assert html.render("<head><template><p>no</p></template><script>no</script></head><body>yes") == "yes"
+    drawing = "<svg><title>no</title><desc>no</desc><text>Sales</text><path d='M0'/><text>2020</text></svg>"
+    assert html.render(f"<p>See {drawing}<p><math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>") == "See\nSales\n2020\n\nx=1"
+
 
 @pytest.fixture(scope="module")
 def ranks(spark):
