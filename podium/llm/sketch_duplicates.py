@@ -9,9 +9,10 @@ candidates. How many registers of two documents are equal, larger or smaller
 says how similar they are most likely to be; pairs that are likely enough are
 confirmed on their full sets of shingles.
 
-Documents with equal sets are one node throughout. In a group of candidates every
-node is first compared with one pivot; other pairs are formed only between nodes
-that the links found so far leave apart.
+Documents with equal sets are one node throughout. Among those that share a band
+every node is first compared with one pivot; other pairs are formed only between
+nodes that the links found so far leave apart, and that can be similar enough with
+the shingles that no other node has.
 """
 
 from __future__ import annotations
@@ -161,10 +162,9 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (n + m - common)).select("a", "b")
 
 
-def token_sets(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """(node, tokens) for the nodes of the pairs, read again from one document of each."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node").select("node", F.col("least").alias("id"), F.col("set").alias("of_set"))
+def token_sets(docs: DataFrame, wanted: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """(node, tokens) for the nodes in wanted, read again from one document of each."""
+    wanted = nodes.join(wanted.distinct(), "node").select("node", F.col("least").alias("id"), F.col("set").alias("of_set"))
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     near = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "of_set", "text")
     found = near.mapInArrow(sketch(width, True), "node long, of_set binary, n int, set binary, tokens array<long>")
@@ -172,33 +172,67 @@ def token_sets(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, width: int)
     return found.where("set = of_set").select("node", "tokens").dropDuplicates(["node"])
 
 
-def links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
-    """(node, root) for every node that is linked with another. nodes has node, n, least, set and bands."""
-    bands = nodes.select("node", "n", F.posexplode("bands").alias("band", "value"))
-    shared = bands.groupBy("band", "value").agg(F.min(F.struct("node", "n")).alias("pivot"), F.count("*").alias("members"))
-    members = stage(bands.join(shared.where("members > 1").drop("members"), ["band", "value"]), "bands")
+def own_tokens(sets: DataFrame) -> DataFrame:
+    """(node, own): how many tokens of a node no other node of sets has; nodes without any are left out."""
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    single = tokens.groupBy("token").agg(F.min("node").alias("node"), F.count("*").alias("nodes")).where("nodes = 1")
+    return single.groupBy("node").agg(F.count("*").cast("int").alias("own"))
 
-    first = members.where(F.col("node") > F.col("pivot.node")).where(similar_sizes(F.col("n"), F.col("pivot.n"), percent))
-    first = first.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct()
-    first = stage(likely(first, nodes, percent), "pairs")
-    sets = stage(token_sets(docs, first, nodes, width), "sets")
-    known = stage(confirmed(first, sets, percent), "links")
 
-    placed = members.drop("pivot").join(connected_components(known), "node", "left")
-    placed = stage(placed.withColumn("root", F.coalesce("root", "node")), "placed")
-    main = placed.groupBy("band", "value", "root").count().groupBy("band", "value").agg(
-        F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots")
+def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of bands that hold several components, with their root and the main, commonest one of the band."""
+    placed = members.select("band", "node", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = stage(placed, "placed")
+    sizes = placed.groupBy("band", "root").agg(F.count("*").alias("size"), F.min("n").alias("smallest"))
+    main = sizes.groupBy("band").agg(
+        F.max(F.struct("size", "root"))["root"].alias("main"), F.count("*").alias("roots"), F.min("smallest").alias("smallest")
     )
-    apart = placed.join(main.where("roots > 1").select("band", "value", F.col("main.root").alias("main")), ["band", "value"])
-    outside = apart.where("root != main").select(
-        "band", "value", F.col("node").alias("other"), F.col("n").alias("m"), F.col("root").alias("other_root")
+    return placed.join(main.where("roots > 1").drop("roots"), "band")
+
+
+def pairs_between(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar enough.
+
+    apart also has own: what no other node has can't be in common, and makes
+    the union larger. So most nodes are ruled out by themselves, before pairs
+    are formed, as no node of their band is small enough to match the rest.
+    """
+    rest = F.col("n") - F.col("own")
+    outside = apart.where("root != main").where(100 * rest >= percent * (F.greatest("smallest", rest) + F.col("own")))
+    outside = outside.select(
+        "band", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "root"))
     )
-    rest = apart.join(outside, ["band", "value"]).where("root != other_root").where(similar_sizes(F.col("n"), F.col("m"), percent))
-    rest = rest.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
-    rest = stage(likely(rest.join(first, ["a", "b"], "left_anti"), nodes, percent), "pairs")
-    if rest.isEmpty():
-        return connected_components(known)
-    return connected_components(known.union(confirmed(rest, token_sets(docs, rest, nodes, width), percent)))
+    common = F.least(rest, F.col("other_n") - F.col("other_own"))
+    may = 100 * common >= percent * (F.col("n") + F.col("other_n") - common)
+    pairs = apart.join(outside, (apart["band"] == outside["band"]) & (F.col("root") != F.col("other_root")) & may)
+    return pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+
+
+def links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+    """(node, root) for every node that is linked with another. nodes has node, n, least, set and bands."""
+    bands = nodes.select("node", "n", F.posexplode("bands").alias("at", "value"))
+    bands = bands.select("node", "n", F.xxhash64("at", "value").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    members = stage(bands.join(shared, "band"), "bands")
+
+    # What others were copied from shares more of their bands than they do with each other.
+    central = members.groupBy("node").agg(F.sum("members").alias("central"))
+    pivots = members.join(central, "node").groupBy("band").agg(F.max(F.struct("central", "node", "n")).alias("pivot"))
+    first = members.join(pivots, "band").where(F.col("node") != F.col("pivot.node"))
+    first = first.where(similar_sizes(F.col("n"), F.col("pivot.n"), percent))
+    first = first.select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b")).distinct()
+    first = stage(likely(first, nodes, percent), "pairs")
+    ends = first.select(F.explode(F.array("a", "b")).alias("node"))
+    known = stage(confirmed(first, stage(token_sets(docs, ends, nodes, width), "sets"), percent), "links")
+
+    roots = connected_components(known)
+    apart = stage(still_apart(members, roots), "apart")
+    if apart.isEmpty():
+        return roots
+    sets = stage(token_sets(docs, apart.select("node"), nodes, width), "sets")
+    apart = apart.join(own_tokens(sets), "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    rest = pairs_between(stage(apart, "apart"), percent).join(first, ["a", "b"], "left_anti")
+    return connected_components(known.union(confirmed(likely(rest, nodes, percent), sets, percent)))
 
 
 def sketch_families(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:
