@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from podium.functions.expressions import count_where
 from podium.functions.missing import MISSING_TOKENS, is_missing, normalize_missing
-from podium.operators.quantiles import DEFAULT_ACCURACY, exact_quantiles
+from podium.operators.quantiles import DEFAULT_ACCURACY
+from podium.operators.value_counts import long_values, quantiles, value_counts
 
 QUARTILES = (0.25, 0.5, 0.75)
 WHISKER_REACH = 1.5
@@ -144,134 +145,81 @@ def corr_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     )
 
 
-def _long_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(column_name, value) for every present value of the listed columns."""
-    long = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in names
-                ]
-            )
-        )
-    )
-    return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-
+def _fences(quartiles: dict[str, list[float]]) -> dict[str, tuple[float, float]]:
+    """The bounds beyond which a box plot draws single values, per column."""
+    return {
+        c: (q1 - WHISKER_REACH * (q3 - q1), q3 + WHISKER_REACH * (q3 - q1)) for c, (q1, _, q3) in quartiles.items()
+    }
 
-def _quartiles(df: DataFrame, names: Sequence[str], exact: bool, accuracy: int) -> DataFrame:
-    long = _long_values(df, names)
-    if exact:
-        q = exact_quantiles(long, "column_name", "value", QUARTILES, accuracy, few_keys=True)
-        q = q.select("column_name", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    else:
-        approx = long.groupBy("column_name").agg(
-            F.percentile_approx("value", list(QUARTILES), accuracy).alias("__q")
-        )
-        q = approx.select(
-            "column_name",
-            F.element_at("__q", 1).alias("q1"),
-            F.element_at("__q", 2).alias("median"),
-            F.element_at("__q", 3).alias("q3"),
-        )
-    return q
-
-
-def _fences(df: DataFrame, names: Sequence[str], exact: bool, accuracy: int) -> dict:
-    """column -> (q1, median, q3, lower_fence, upper_fence).
-
-    One row per column comes back to the driver (bounded by the schema, not
-    the data), so the next pass can use the fences as literals: no join and
-    no recomputation of the quartile plan.
-    """
-    out = {}
-    for row in _quartiles(df, names, exact, accuracy).collect():
-        iqr = row.q3 - row.q1
-        out[row.column_name] = (
-            row.q1, row.median, row.q3, row.q1 - WHISKER_REACH * iqr, row.q3 + WHISKER_REACH * iqr
-        )
-    return out
 
+def _by_column(values: dict[str, float], otherwise: Column) -> Column:
+    """The value of the row's column_name."""
+    for c, value in values.items():
+        otherwise = F.when(F.col("column_name") == c, F.lit(value)).otherwise(otherwise)
+    return otherwise
 
-def _present(name: str) -> Column:
-    value = F.col(name).cast("double")
-    return F.when(~F.isnan(value), value)
 
+def _beyond_fences(quartiles: dict[str, list[float]]) -> tuple[Column, Column]:
+    """Whether a row's value lies below the lower fence of its column, and above the upper one."""
+    fences = _fences(quartiles)
+    none = F.lit(None).cast("double")
+    low = _by_column({c: f[0] for c, f in fences.items()}, none)
+    high = _by_column({c: f[1] for c, f in fences.items()}, none)
+    return F.col("value") < low, F.col("value") > high
 
-def _null_double() -> Column:
-    return F.lit(None).cast("double")
 
-
-def _box_stats(df: DataFrame, cols, exact: bool, accuracy: int) -> DataFrame:
-    names = _numeric_names(df, cols)
-    fences = _fences(df, names, exact, accuracy)
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(names):
-        if c not in fences:
-            continue
-        _, _, _, low, high = fences[c]
-        x = _present(c)
-        aggs += [
-            F.min(F.when(x >= F.lit(low), x)).alias(f"__low{i}"),
-            F.max(F.when(x <= F.lit(high), x)).alias(f"__high{i}"),
-            count_where((x < F.lit(low)) | (x > F.lit(high))).alias(f"__out{i}"),
-        ]
-    reach = df.agg(*aggs)
-
-    def row(i: int, c: str) -> Column:
-        if c not in fences:
-            return F.struct(
-                F.lit(c).alias("column_name"),
-                *[_null_double().alias(n) for n in ("q1", "median", "q3", "whisker_low", "whisker_high")],
-                F.lit(None).cast("bigint").alias("outlier_count"),
-            )
-        q1, median, q3, _, _ = fences[c]
-        return F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(q1).cast("double").alias("q1"),
-            F.lit(median).cast("double").alias("median"),
-            F.lit(q3).cast("double").alias("q3"),
-            F.least(F.col(f"__low{i}"), F.lit(q1)).cast("double").alias("whisker_low"),
-            F.greatest(F.col(f"__high{i}"), F.lit(q3)).cast("double").alias("whisker_high"),
-            F.col(f"__out{i}").alias("outlier_count"),
-        )
-
-    return _rows_from_structs(reach, [row(i, c) for i, c in enumerate(names)])
+def _box_rows(counts: DataFrame, names: Sequence[str], quartiles: dict[str, list[float]]) -> DataFrame:
+    """A box-plot row for every column, from (column_name, value, occurrences)."""
+    below, above = _beyond_fences(quartiles)
+    reach = counts.groupBy("column_name").agg(
+        F.min(F.when(~below, F.col("value"))).alias("lowest"),
+        F.max(F.when(~above, F.col("value"))).alias("highest"),
+        F.sum(F.when(below | above, F.col("occurrences")).otherwise(0)).alias("outlier_count"),
+    )
+    rows = [(c, *quartiles.get(c, [None] * 3)) for c in names]
+    boxes = counts.sparkSession.createDataFrame(rows, "column_name string, q1 double, median double, q3 double")
+    # One row for each column of the table.
+    return boxes.join(F.broadcast(reach), "column_name", "left").select(
+        "column_name",
+        "q1",
+        "median",
+        "q3",
+        F.least("lowest", "q1").alias("whisker_low"),
+        F.greatest("highest", "q3").alias("whisker_high"),
+        "outlier_count",
+    )
 
 
-def box_stats(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_stats(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Box-plot figures per numeric column with exact, linearly interpolated quartiles.
 
     (column_name, q1, median, q3, whisker_low, whisker_high, outlier_count).
     Fences lie 1.5 IQR beyond the quartiles; a whisker is the most extreme
     value within its fence but never inside the box; outliers lie strictly
-    outside the fences. All NULL for a column without values.
+    outside the fences. All NULL for a column without values. The table is
+    read once, to count how often each value occurs.
     """
-    return _box_stats(df, cols, exact=True, accuracy=accuracy)
+    names = _numeric_names(df, cols)
+    counts = value_counts(df, names)
+    return _box_rows(counts, names, quantiles(counts, QUARTILES))
 
 
 def box_stats_approx(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """As :func:`box_stats` with sketch quartiles (rank error about n/accuracy):
-    one bounded-memory pass for the quartiles instead of three."""
-    return _box_stats(df, cols, exact=False, accuracy=accuracy)
+    """As :func:`box_stats` with sketch quartiles (rank error about n/accuracy).
+
+    Two passes of bounded memory, without shuffling a row for each distinct value.
+    """
+    names = _numeric_names(df, cols)
+    values = long_values(df, names)
+    found = values.groupBy("column_name").agg(F.percentile_approx("value", list(QUARTILES), accuracy).alias("q")).collect()
+    return _box_rows(values.withColumn("occurrences", F.lit(1)), names, {row["column_name"]: row["q"] for row in found})
 
 
-def box_outliers(df: DataFrame, cols: Sequence[str] | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def box_outliers(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value, occurrences) for values strictly outside the box-plot fences."""
-    names = _numeric_names(df, cols)
-    fences = _fences(df, names, exact=True, accuracy=accuracy)
-    value = F.col("value")
-    outside = F.lit(False)
-    for c, (_, _, _, low, high) in fences.items():
-        outside = F.when(F.col("column_name") == F.lit(c), (value < F.lit(low)) | (value > F.lit(high))).otherwise(
-            outside
-        )
-    return (
-        _long_values(df, list(fences))
-        .where(outside)
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
+    counts = value_counts(df, _numeric_names(df, cols))
+    below, above = _beyond_fences(quantiles(counts, QUARTILES))
+    return counts.where(below | above).select("column_name", "value", "occurrences")
 
 
 def column_range(df: DataFrame, column: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from podium.functions.missing import normalize_missing
 from podium.operators import profile as P
 from podium.operators.quantiles import exact_quantiles
+from podium.operators.value_counts import quantiles, value_counts
 
 
 def _one_column(spark, values, name="v"):
@@ -132,3 +133,35 @@ def test_preview_orders_nulls_first_and_nan_last(spark):
     assert got[0] is None and got[1:] == [1.0, 2.0]
     last = P.preview(df, 4).collect()[-1].v
     assert math.isnan(last)
+
+
+def test_value_counts_run_over_sorted_ranges(spark):
+    rng = random.Random(7)
+    rows = [(float(rng.choice([rng.randint(0, 300), 5, 5])), rng.randint(0, 10**9), None) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b bigint, c double").repartition(7)
+    counts = value_counts(df, ["a", "b", "c"])
+    got = {(r.column_name, r.value): (r.occurrences, r.before) for r in counts.collect()}
+    want = {}
+    for i, name in enumerate("ab"):
+        values = sorted(float(r[i]) for r in rows)
+        want |= {(name, v): (values.count(v), values.index(v)) for v in set(values)}
+    assert got == want
+    probs = [0, 0.1, 0.25, 0.5, 0.999, 1]
+    found = quantiles(counts, probs)
+    assert found.keys() == {"a", "b"}
+    for i, name in enumerate("ab"):
+        assert found[name] == pytest.approx(np.quantile([r[i] for r in rows], probs).tolist())
+
+
+def test_box_stats_scan_their_table_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(rows):
+        for r in rows:
+            seen.add(1)
+            yield r
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize([(float(i),) for i in range(100)], 4).mapPartitions(count), "v double")
+    before = seen.value
+    assert P.box_stats(df).collect()[0].median == 49.5
+    assert seen.value - before == 100
