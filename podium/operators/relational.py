@@ -13,42 +13,41 @@ from pyspark.sql import functions as F
 
 from podium.functions.expressions import add_columns, count_where, round_half_up
 
-# A lookup up to this many rows is shipped whole to every task. Committee
-# lookups hold a few hundred rows; the bound keeps a broadcast far below the
-# executor memory even if a caller passes a much larger table.
-BROADCAST_MAX_ROWS = 200_000
+# A lookup that Spark puts at up to this many bytes is shipped whole to every
+# task. Committee lookups take a few kilobytes; the bound keeps a broadcast far
+# below the executor memory even if a caller passes a much larger table.
+BROADCAST_MAX_BYTES = 32 << 20
 
 # Fan-out of the hot-key spread used when the lookup is too large to broadcast.
 SALT_BUCKETS = 64
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a DataFrame has at most ``max_rows`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """Spark's own figure for a DataFrame's size, from the files it reads; no job runs.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the table is.
+    Without statistics the figure is an upper bound, and a huge one for joins.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def left_lookup_join(
     fact: DataFrame,
     lookup: DataFrame,
     on: str,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_bytes: int = BROADCAST_MAX_BYTES,
     salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
     """Left outer equi-join of a large fact table to a lookup on one key.
 
     Unmatched fact rows get NULL lookup columns; a key listed twice in the
-    lookup yields two rows. A lookup of proven small size is broadcast, so
+    lookup yields two rows. A lookup of few bytes is broadcast, so
     the fact side is never shuffled and a hot key costs nothing extra.
     Otherwise both sides are shuffled on (key, salt): fact rows spread over
     ``salt_buckets`` salts by a hash of the whole row, and each lookup row is
     repeated once per salt, so a key holding a third of the facts is split
     across many tasks.
     """
-    if fits_broadcast(lookup, max_broadcast_rows):
+    if size_in_bytes(lookup) <= max_broadcast_bytes:
         return fact.join(F.broadcast(lookup), on=on, how="left")
     salt = "__salt"
     salted_fact = fact.withColumn(

@@ -17,9 +17,11 @@ from podium.plans import model as M
 from podium.plans import profiling as R
 from podium.plans import warehouse as W
 from podium.plans import quality as Q
+from podium.plans import nations as N
 from podium.plans import pipeline
 from podium.plans import population as P
 from podium.plans import results_book as B
+from podium.plans import winner_features as V
 from podium.runtime import new_work_dir
 from podium.schemas import SOURCE_FILES_SCHEMA
 from podium.sources import catalog, landing
@@ -28,6 +30,7 @@ from podium.sources.tables import (
     clean_entries,
     clean_hosts,
     clean_lookup,
+    clean_population,
     raw_in,
     read_entries,
     read_lookup,
@@ -458,3 +461,23 @@ def golds_by_known_population(spark: SparkSession, tables_dir: str) -> DataFrame
     people = spark.read.parquet(table_path(tables_dir, "region_population"))
     recent = people.where(F.col("Year").between(P.RECENT_START, P.RECENT_END))
     return population_vs_performance(spark, tables_dir, recent)
+
+
+def nation_games_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region and Games: athletes, events, medals, host role and population."""
+    return N.nation_games_panel(
+        clean_entries(spark, tables_dir),
+        clean_lookup(spark, tables_dir),
+        clean_hosts(spark, tables_dir),
+        clean_population(spark, tables_dir),
+    )
+
+
+def region_sport_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sports in which each region wins more than its share of medals."""
+    return N.region_sport_strength(clean_entries(spark, tables_dir), clean_lookup(spark, tables_dir))
+
+
+def winner_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entry: relative physique, the athlete's earlier record, and whether it won a medal."""
+    return V.winner_features(clean_entries(spark, tables_dir))

@@ -7,13 +7,9 @@ Games with more than one host city.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from podium.operators.relational import fits_broadcast
 from podium.plans.sql_common import ENTRIES_CTE, LOOKUP_CTE
 from podium.schemas import ENTRY_COLUMNS
 
@@ -79,40 +75,12 @@ t AS (SELECT *, CASE
 SELECT * FROM t WHERE reason IS NOT NULL"""
 
 
-def _grouping_hash(df: DataFrame, names: Sequence[str]) -> Column:
-    """64-bit hash of the listed columns that agrees with grouping: -0.0 and
-    0.0, and every NaN, hash alike, as grouping treats them alike."""
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-
-    def canonical(c: str) -> Column:
-        if isinstance(types[c], (T.DoubleType, T.FloatType)):
-            return F.when(F.isnan(c), F.lit(float("nan")).cast(types[c])).otherwise(F.col(c) + F.lit(0.0).cast(types[c]))
-        return F.col(c)
-
-    return F.xxhash64(*[canonical(c) for c in names])
-
-
 def repeated_entry_rows(entries: DataFrame) -> DataFrame:
     """Entry rows occurring more than once (NULL equal to NULL), with ``copies``.
 
-    Two phases, so the full rows never cross a shuffle unless they may be
-    repeated: first rows are counted per 64-bit hash of all columns (only
-    the hash and a count are shuffled, after a map-side partial); then only
-    rows whose hash occurs twice or more are grouped on all their columns,
-    which also settles hash collisions exactly. Adaptive execution
-    broadcasts the repeated hashes when they are few and shuffles them
-    otherwise.
+    Copies that one task reads are counted there, before the shuffle.
     """
-    hashed = entries.withColumn("__row_hash", _grouping_hash(entries, ENTRY_COLUMNS))
-    repeated_hashes = (
-        hashed.groupBy("__row_hash").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("__row_hash")
-    )
-    candidates = hashed.join(repeated_hashes, on="__row_hash", how="left_semi")
-    return (
-        candidates.groupBy(*ENTRY_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-    )
+    return entries.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 REPEATED_ENTRY_ROWS_SQL = f"""WITH {ENTRIES_CTE}
@@ -130,10 +98,7 @@ def lookup_unmatched_codes(entries: DataFrame, lookup: DataFrame) -> DataFrame:
         .groupBy("NOC")
         .agg(F.count(F.lit(1)).alias("entry_count"))
     )
-    codes = lookup.select("NOC").where(F.col("NOC").isNotNull()).distinct()
-    if fits_broadcast(codes):
-        codes = F.broadcast(codes)
-    return per_code.join(codes, on="NOC", how="left_anti")
+    return per_code.join(lookup.select("NOC").where(F.col("NOC").isNotNull()), on="NOC", how="left_anti")
 
 
 LOOKUP_UNMATCHED_CODES_SQL = f"""WITH {ENTRIES_CTE}, {LOOKUP_CTE}

@@ -45,6 +45,14 @@ HOST_SCHEMA = T.StructType(
     ]
 )
 
+POPULATION_SCHEMA = T.StructType(
+    [
+        T.StructField("region", T.StringType()),
+        T.StructField("Year", T.LongType()),
+        T.StructField("population", T.LongType()),
+    ]
+)
+
 # Layout of a landed-file listing; it equals what Spark's binaryFile source yields.
 SOURCE_FILES_SCHEMA = T.StructType(
     [

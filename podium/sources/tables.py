@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.missing import MISSING_TOKENS, normalize_missing
-from podium.schemas import ENTRY_COLUMNS, HOST_SCHEMA, LOOKUP_COLUMNS, SOURCE_FILES_SCHEMA
+from podium.schemas import ENTRY_COLUMNS, HOST_SCHEMA, LOOKUP_COLUMNS, POPULATION_SCHEMA, SOURCE_FILES_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -71,3 +71,9 @@ def clean_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host cities with their nation, every missing marker turned into NULL."""
     hosts = spark.read.parquet(table_path(tables_dir, "games_hosts"))
     return normalize_missing(hosts.select(*HOST_SCHEMA.fieldNames()))
+
+
+def clean_population(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inhabitants per region and year, every missing marker turned into NULL."""
+    people = spark.read.parquet(table_path(tables_dir, "region_population"))
+    return normalize_missing(people.select(*POPULATION_SCHEMA.fieldNames()))

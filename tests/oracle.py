@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("athlete_events", "noc_regions", "source_files", "games_hosts")
+TABLES = ("athlete_events", "noc_regions", "source_files", "games_hosts", "region_population")
 
 
 def data_root() -> str:

@@ -15,12 +15,17 @@ from oracle import assert_same_rows, duck
 from podium.plans import analyses as A
 from podium.plans import entry_analyses as E
 from podium.plans import jobs
+from podium.plans import nations as N
 from podium.plans import profiling as R
 from podium.plans import quality as Q
 from podium.plans import results_book as B
 from podium.plans import sql_common
+from podium.plans import winner_features as V
 
 CASES = [
+    (jobs.nation_games_panel, N.NATION_GAMES_PANEL_SQL),
+    (jobs.region_sport_strength, N.REGION_SPORT_STRENGTH_SQL),
+    (jobs.winner_model_features, V.WINNER_FEATURES_SQL),
     (jobs.denormalized, A.DENORMALIZE_SQL),
     (jobs.refugee_team_entries, A.REFUGEE_TEAM_ENTRIES_SQL),
     (jobs.refugee_team_breakdown, A.REFUGEE_TEAM_BREAKDOWN_SQL),

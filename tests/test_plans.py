@@ -11,7 +11,7 @@ import pytest
 from oracle import data_root
 from podium.plans import jobs
 from podium.sources.tables import read_entries, read_lookup
-from podium.operators.relational import left_lookup_join
+from podium.operators.relational import left_lookup_join, size_in_bytes
 
 
 def plan(df) -> str:
@@ -32,8 +32,19 @@ def test_lookup_is_broadcast(spark, tables):
     assert "SortMergeJoin" not in text
 
 
+def test_lookup_size_needs_no_job(spark, tables):
+    seen = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "lookup join")
+    entries, lookup = read_entries(spark, tables), read_lookup(spark, tables)
+    before = len(seen.getJobIdsForGroup("planning"))
+    assert 0 < size_in_bytes(lookup) < 100_000 < size_in_bytes(entries)
+    left_lookup_join(entries, lookup, "NOC")
+    assert len(seen.getJobIdsForGroup("planning")) == before
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_large_lookup_falls_back_to_salted_shuffle_join(spark, tables):
-    joined = left_lookup_join(read_entries(spark, tables), read_lookup(spark, tables), "NOC", max_broadcast_rows=10)
+    joined = left_lookup_join(read_entries(spark, tables), read_lookup(spark, tables), "NOC", max_broadcast_bytes=10)
     text = plan(joined)
     # The join keys include the salt; Spark may still broadcast the small
     # salted lookup on its own size statistics.
