@@ -23,7 +23,7 @@ from podium.plans import population as P
 from podium.plans import results_book as B
 from podium.plans import winner_features as V
 from podium.runtime import new_work_dir
-from podium.schemas import SOURCE_FILES_SCHEMA
+from podium.schemas import ENTRY_COLUMNS, SOURCE_FILES_SCHEMA
 from podium.sources import catalog, landing
 from podium.functions.missing import normalize_missing
 from podium.sources.tables import (
@@ -276,8 +276,8 @@ def ingest_entry_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     saved beside the rows with their problems, and counted in the log.
     """
     work = new_work_dir(spark, "entry_files")
-    landing.decode_entry_files(read_source_files(spark, tables_dir), spread=True).write.parquet(f"{work}/decoded")
-    decoded = spark.read.parquet(f"{work}/decoded")
+    files = landing.entry_files(read_source_files(spark, tables_dir))
+    decoded = landing.decode_once(files, ENTRY_COLUMNS, f"{work}/decoded")
     landing.save_unreadable(decoded, work)
     return landing.typed_entries(decoded)
 
@@ -294,7 +294,7 @@ def ingest_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entry_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column types inferred from the landed entry files."""
-    return landing.infer_entry_file_types(read_source_files(spark, tables_dir), spread=True)
+    return landing.infer_entry_file_types(read_source_files(spark, tables_dir), new_work_dir(spark, "entry_types"))
 
 
 def build_denormalized_table(spark: SparkSession, tables_dir: str) -> DataFrame:

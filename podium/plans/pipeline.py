@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.plans.analyses import attributes_medals, denormalize
 from podium.operators.relational import left_lookup_join
 from podium.plans.quality import split_valid_entries
-from podium.schemas import DENORMALIZED_COLUMNS
+from podium.schemas import DENORMALIZED_COLUMNS, ENTRY_COLUMNS
 from podium.sources import catalog, landing
 
 DENORMALIZED_TABLE = "denormalized"
@@ -76,9 +76,7 @@ def files_to_study_tables(
     with their problems, under ``{work_dir}/unreadable_files``.
     """
     staging = f"{work_dir}/staging-{uuid.uuid4().hex[:12]}"
-    landing.decode_entry_files(files, spread=spread).write.mode("errorifexists").parquet(staging)
-    decoded = spark.read.parquet(staging)
-
+    decoded = landing.decode_once(landing.entry_files(files), ENTRY_COLUMNS, staging, spread)
     unreadable = landing.save_unreadable(decoded, work_dir)
 
     entries = landing.typed_entries(decoded)

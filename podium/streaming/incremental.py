@@ -62,7 +62,7 @@ def start_entry_ingest(
     # A path listed again is the same file; the checkpoint remembers the paths
     # seen. Dealing the files out by path also spreads them over tasks.
     files = landing.entry_files(landed.select("path", "content"), prefix).dropDuplicates(["path"])
-    decoded = landing.decode_entry_files(files, prefix)
+    decoded = landing.decode_files(files, ENTRY_COLUMNS, give=landing.DIRECT)
     typed = cast_text_columns(decoded, ENTRY_SCHEMA, keep=STATUS_COLUMNS)
     writer = (
         typed.writeStream.format("parquet")
@@ -83,7 +83,7 @@ def _decoded(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def ingested_entries(spark: SparkSession, output_dir: str) -> DataFrame:
     """All entry rows ingested so far, in the entry column order."""
-    rows = _decoded(spark, output_dir).where(F.col("kind") == F.lit(landing.ROW))
+    rows = landing.complete_rows(_decoded(spark, output_dir)).where(F.col("kind") == F.lit(landing.ROW))
     return rows.select(*ENTRY_COLUMNS)
 
 
