@@ -13,6 +13,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +30,35 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one word."""
+    """The token ids of one word.
+
+    Unions wait in order of their rank, then of their place, so the time for a
+    word grows hardly faster than its length.
+    """
     if word in ranks:
         return [ranks[word]]
-    pieces = [word[i : i + 1] for i in range(len(word))]
-    unions = [ranks.get(a + b) for a, b in zip(pieces, pieces[1:])]
-    while known := [rank for rank in unions if rank is not None]:
-        at = unions.index(min(known))
-        pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
-        del unions[at]
-        if at:
-            unions[at - 1] = ranks.get(pieces[at - 1] + pieces[at])
-        if at < len(unions):
-            unions[at] = ranks.get(pieces[at] + pieces[at + 1])
-    return [ranks[piece] for piece in pieces]
+    n = len(word)
+    # The piece that begins at i ends at end[i]; before[i] is where the one ahead of it begins.
+    end, before = list(range(1, n + 1)), list(range(-1, n - 1))
+    waiting = [(rank, i, i + 2) for i in range(n - 1) if (rank := ranks.get(word[i : i + 2])) is not None]
+    heapify(waiting)
+    while waiting:
+        _, i, to = heappop(waiting)
+        middle = end[i]
+        if middle in (0, n) or end[middle] != to:
+            continue  # one of the two pieces has changed since
+        end[i], end[middle] = to, 0
+        if to < n:
+            before[to] = i
+            if (rank := ranks.get(word[i : end[to]])) is not None:
+                heappush(waiting, (rank, i, end[to]))
+        if i and (rank := ranks.get(word[before[i] : to])) is not None:
+            heappush(waiting, (rank, before[i], to))
+    ids, i = [], 0
+    while i < n:
+        ids.append(ranks[word[i : end[i]]])
+        i = end[i]
+    return ids
 
 
 def encoder(ranks: dict[bytes, int]) -> WordCodes:
@@ -91,7 +107,10 @@ def tokenize(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 
 def digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the ids and of the bytes decoded from them."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): digests of the ids and of the bytes decoded from them.
+
+    Every row gives one row, also repeated ones; a null text counts as empty.
+    """
 
     def digest(codes: list[bytes]) -> list[pa.Array]:
         pieces = piece_list(ranks)

@@ -13,26 +13,48 @@ KNOWN_WORDS = 1_200_000
 
 
 class WordCodes:
-    """Encodes every distinct word once, with a function from new words to their codes.
+    """Encodes distinct words once, with a function from new words to their codes.
 
     Codes are ids as little-endian 32-bit integers, so a text's code is that of
-    its words joined. At most KNOWN_WORDS words, and those of one text, are
-    remembered at a time.
+    its words joined. Most texts are cut at single spaces alone, which no merge
+    crosses; the pieces between, mostly a word with its punctuation, are looked
+    up as they are, and only new ones are split further. Some KNOWN_WORDS pieces,
+    and those of one text, are remembered at a time.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
         self.encode_words = encode_words
-        self.known: dict[str, bytes] = {}
+        # What follows a space, encoded with that space; and words without one.
+        self.after_space: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
         self.split = regex.compile(SPLIT).findall
 
     def encode(self, text: str) -> bytes:
-        words = self.split(text)
-        known = self.known
+        first, *pieces = text.split(" ")
+        known = self.after_space
         try:
-            return b"".join([known[w] for w in words])
+            return self.of_words(first) + b"".join([known[p] for p in pieces])
         except KeyError:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            known.update(zip(new, self.encode_words(new)))
-            return b"".join([known[w] for w in words])
+            # White space around the space may form one word with it.
+            if any(not p or p[0].isspace() for p in pieces):
+                return self.of_words(text)
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list({p for p in pieces if p not in known})
+        known.update(zip(new, self.of_each([" " + p for p in new])))
+        return self.of_words(first) + b"".join([known[p] for p in pieces])
+
+    def of_words(self, text: str) -> bytes:
+        return self.of_each([text])[0] if text else b""
+
+    def of_each(self, texts: list[str]) -> list[bytes]:
+        """The code of each text, all of whose new words are encoded together."""
+        if len(self.bare) > KNOWN_WORDS // 4:
+            self.bare.clear()
+        split = [self.split(text) for text in texts]
+        found = {w: c for words in split for w in words if (c := self.bare.get(w)) is not None}
+        new = list({w for words in split for w in words if w not in found})
+        codes = dict(zip(new, self.encode_words(new))) if new else {}
+        self.bare.update((w, c) for w, c in codes.items() if w[0] != " ")
+        found |= codes
+        return [b"".join([found[w] for w in words]) for words in split]
