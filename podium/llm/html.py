@@ -2,13 +2,18 @@
 
 A page is read into open elements, with the end tags that authors may leave out
 put in. Everything a browser would show is written: blocks on lines of their
-own, list items with their marks, and table cells in aligned columns.
+own, list items with their marks, and table cells side by side in aligned
+columns, each with its own lines. Cells that hold whole articles, as in pages laid
+out with tables, follow each other instead.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +49,8 @@ HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re
 SPACE = re.compile(r"[ \t\n\r\f]+")
 # Cells wider than this don't widen their column: layout tables hold whole articles.
 MAX_COLUMN = 40
+# Browsers let no cell take more columns and rows.
+MAX_ACROSS, MAX_DOWN = 1000, 65534
 
 
 class Lines:
@@ -54,10 +61,11 @@ class Lines:
         self.breaks = 0
         self.gap = False
         self.prefix = ""
+        self.held = 0  # line breaks of preformatted text that count if more of it follows
 
     def block(self, spaced: bool) -> None:
         self.breaks = max(self.breaks, 2 if spaced else 1)
-        self.gap = False
+        self.gap, self.held = False, 0
 
     def line_break(self) -> None:
         self.breaks = self.breaks + 1 if self.breaks else 1
@@ -81,30 +89,89 @@ class Lines:
             self.put(words.strip(" "))
             self.gap = words.endswith(" ")
 
+    def keep(self, text: str) -> None:
+        """Preformatted text, but for line breaks at the beginning and end of its block."""
+        body = text.rstrip("\n")
+        if not body:
+            self.held += len(text) if self.parts and not self.breaks else 0
+            return
+        if self.breaks or not self.parts:
+            self.put(body.lstrip("\n"))
+        else:
+            self.parts.append("\n" * self.held + body)
+        self.held, self.gap = len(text) - len(body), False
+
     def text(self) -> str:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """Cells padded to the width of their column, two spaces apart."""
-    rows = [[" ".join(cell.split()) for cell in row] for row in rows]
-    widths: list[int] = []
+@dataclass
+class Cell:
+    """A table cell and how many columns and rows it takes."""
+
+    text: str
+    across: int
+    down: int
+
+    def lines(self) -> list[str]:
+        return [line for line in self.text.split("\n") if line.strip()]
+
+
+def span(value: str | None, most: int) -> int:
+    """An attribute as a number from 1 to most; 1 if it isn't one."""
+    value = (value or "").strip()
+    return min(max(int(value), 1), most) if value.isascii() and value.isdigit() and len(value) < 9 else 1
+
+
+def in_columns(rows: list[list[Cell]]) -> list[list[tuple[int, Cell]]]:
+    """Every cell with its first column, beside the cells that reach down from rows above."""
+    placed, taken = [], {}
     for row in rows:
-        for i, cell in enumerate(row):
-            if i == len(widths):
-                widths.append(0)
-            if len(cell) <= MAX_COLUMN:
-                widths[i] = max(widths[i], len(cell))
-    return "\n".join("  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip() for row in rows if any(row))
+        at, cells, below = 0, [], {}
+        for cell in row:
+            while at in taken:
+                at += 1
+            cells.append((at, cell))
+            if cell.down > 1:
+                below |= dict.fromkeys(range(at, at + cell.across), cell.down - 1)
+            at += cell.across
+        taken = {column: left - 1 for column, left in taken.items() if left > 1} | below
+        placed.append(cells)
+    return placed
+
+
+def aligned(rows: list[list[Cell]]) -> str:
+    """A table as text: columns two spaces apart, as wide as their widest line."""
+    placed = in_columns(rows)
+    widths = [0] * max((at + cell.across for cells in placed for at, cell in cells), default=0)
+    for at, cell in (x for cells in placed for x in cells):
+        if cell.across == 1:
+            widths[at] = max([widths[at], *(len(line) for line in cell.lines() if len(line) <= MAX_COLUMN)])
+    starts = [0, *accumulate(w + 2 if w else 0 for w in widths)]
+    out = []
+    for cells in placed:
+        blocks = [(at, cell.lines()) for at, cell in cells]
+        if any(len(lines) > 1 and max(map(len, lines)) > MAX_COLUMN for _, lines in blocks):
+            out += [cell.text for _, cell in cells if cell.text]
+            continue
+        for i in range(max((len(lines) for _, lines in blocks), default=0)):
+            line = ""
+            for at, lines in blocks:
+                if i < len(lines):
+                    line = (line + "  " if line else "").ljust(starts[at]) + lines[i]
+            out.append(line.rstrip())
+    return "\n".join(out)
 
 
 class Renderer(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []
+        self.inside: Counter[str] = Counter()  # how many elements of each kind are open
         self.unseen = 0  # depth at which the outermost unseen element stands, 0 if there is none
         self.out = [Lines()]  # the page, then one for each table cell that is open
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[Cell]]] = []
+        self.spans: list[tuple[int, int]] = []  # of each open cell
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -112,13 +179,14 @@ class Renderer(HTMLParser):
             self.end_head()
         if tag in ENDS:
             self.end_implied(*ENDS[tag])
-        if tag in BLOCKS and "p" in self.open:
+        if tag in BLOCKS and self.inside["p"]:
             self.end_implied({"p"}, P_LIMITS)
         if tag in VOID:
             if not self.unseen and tag in ("br", "hr"):
                 self.out[-1].line_break()
             return
         self.open.append(tag)
+        self.inside[tag] += 1
         if self.unseen:
             return
         found = dict(attrs)
@@ -141,17 +209,23 @@ class Renderer(HTMLParser):
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
             self.out.append(Lines())
+            self.spans.append((span(found.get("colspan"), MAX_ACROSS), span(found.get("rowspan"), MAX_DOWN)))
 
     def drawn(self) -> bool:
-        return "svg" in self.open or "math" in self.open
+        return self.inside["svg"] > 0 or self.inside["math"] > 0
 
     def end_head(self) -> None:
         """End a head whose end tag was left out, when something comes that can't stand in it."""
         if self.open and self.open[-1] == "head":
-            self.leave(self.open.pop())
+            self.end_innermost()
+
+    def end_innermost(self) -> None:
+        tag = self.open.pop()
+        self.inside[tag] -= 1
+        self.leave(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in VOID or tag not in self.open:
+        if tag in VOID or not self.inside[tag]:
             return
         limits = {"table"} if tag not in ("table", "body", "html") else set()
         self.end_implied({tag}, limits, first=True)
@@ -167,7 +241,7 @@ class Renderer(HTMLParser):
             elif self.open[i] in limits:
                 break
         while at is not None and len(self.open) > at:
-            self.leave(self.open.pop())
+            self.end_innermost()
 
     def leave(self, tag: str) -> None:
         if self.unseen:
@@ -175,7 +249,7 @@ class Renderer(HTMLParser):
                 self.unseen = 0
             return
         if tag in ("td", "th") and self.tables and len(self.out) > 1:
-            cell = self.out.pop().text()
+            cell = Cell(self.out.pop().text(), *self.spans.pop())
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.tables[-1][-1].append(cell)
@@ -194,9 +268,8 @@ class Renderer(HTMLParser):
             self.end_head()
         if self.unseen:
             return
-        if "pre" in self.open or "textarea" in self.open:
-            if data.strip("\n"):
-                self.out[-1].put(data.strip("\n"))
+        if self.inside["pre"] or self.inside["textarea"]:
+            self.out[-1].keep(data.replace("\r\n", "\n"))
         else:
             self.out[-1].flow(data)
 
@@ -209,7 +282,7 @@ def render(html: str | None) -> str | None:
     page.feed(html)
     page.close()
     while page.open:
-        page.leave(page.open.pop())
+        page.end_innermost()
     return page.out[0].text()
 
 
