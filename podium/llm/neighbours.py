@@ -5,8 +5,8 @@ curve, which keeps near points near. One order cuts some neighbours apart, so
 there are several, each with another projection and shift. In every order the
 rows around a query are compared with it, and the best of all orders give a
 distance within which its true neighbours must lie. Blocks of the first order
-that may hold a nearer vector, by the triangle inequality, are then searched as
-well. On data with structure few blocks are left; on data without any, where no
+that may hold a nearer vector, by the triangle inequality over their centre and
+radius, are then searched as well; queries are sent to no other block. On data with structure few blocks are left; on data without any, where no
 index can tell near from far, the search covers most of them and stays exact.
 """
 
@@ -26,6 +26,8 @@ PROJECTED = 6
 BITS = 10
 WINDOW = 64
 BLOCK_ROWS = 50_000
+# Every task that sends queries gets the centres of all blocks; beyond this number blocks grow instead.
+MAX_BLOCKS = 20_000
 QUERY_ROWS = 20_000
 RESULT = "query_id long, vec_id long, score double"
 
@@ -82,6 +84,18 @@ def curve_keys(orders: int, seed: int = 0) -> Callable[[Iterable[pd.DataFrame]],
     return add
 
 
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distances row by row. Each depends on its two vectors alone, so equal distances stay equal."""
+    apart = a - b
+    with np.errstate(over="ignore", under="ignore"):
+        out = np.sqrt((apart * apart).sum(1))
+    # Squares of very large or small differences leave the range of doubles.
+    odd = np.flatnonzero(~np.isfinite(out) | ((out < 1e-140) & apart.any(1)))
+    largest = np.abs(apart[odd]).max(1, initial=0, keepdims=True)
+    out[odd] = np.sqrt(((apart[odd] / largest) ** 2).sum(1)) * largest[:, 0]
+    return out
+
+
 def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
     """The k nearest ids of every query, itself left out; ties go to the smaller id.
 
@@ -103,7 +117,7 @@ def best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: n
     bound = np.partition(by_id, last, axis=1)[:, last]
     slack = 1e-12 * ((a * a).sum(1) + (b * b).sum(1).max())
     q, row = np.nonzero((squares <= (bound + slack)[:, None]) & np.isfinite(squares))
-    score = np.linalg.norm(a[q] - b[row], axis=1) * scale
+    score = distances(queries[q], vectors[row])
     found = pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[row], "score": score})
     found = found.sort_values(["query_id", "score", "vec_id"]).drop_duplicates(["query_id", "vec_id"])
     return found[found.groupby("query_id").cumcount() < k]
@@ -125,21 +139,38 @@ def near_on_curve(k: int, window: int):
     return search
 
 
-def search_blocks(k: int):
-    """Compares a block of rows with those queries that may have a nearer vector in it."""
+def centre(rows: pd.DataFrame) -> pd.DataFrame:
+    """(block, centre, radius) of one block."""
+    vectors = np.stack(rows["vector"].to_list())
+    middle = vectors.mean(0)
+    radius = np.linalg.norm(vectors - middle, axis=1).max()
+    return pd.DataFrame({"block": rows["block"].iloc[:1], "centre": [middle.tolist()], "radius": [radius]})
+
+
+def blocks_in_reach(blocks: np.ndarray, centres: np.ndarray, radii: np.ndarray):
+    """Repeats each query for the blocks that may hold a vector nearer than the ones it knows."""
+
+    def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.iloc[at : at + 256]
+                wanted = np.stack(part["vector"].to_list())
+                away = np.stack([np.linalg.norm(centres - v, axis=1) for v in wanted]) - radii
+                reach = part["within"].fillna(np.inf).to_numpy() * (1 + 1e-9)
+                query, block = np.nonzero(~(away > reach[:, None]))
+                yield part[["query_id", "vector"]].iloc[query].assign(block=blocks[block])
+
+    return send
+
 
+def search_block(k: int):
     def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(rows) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         ids, vectors = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_list())
         query_ids, wanted = queries["query_id"].to_numpy(), np.stack(queries["vector"].to_list())
-        centre = vectors.mean(0)
-        radius = np.linalg.norm(vectors - centre, axis=1).max()
-        reach = queries["within"].fillna(np.inf).to_numpy() * (1 + 1e-9)
-        may = np.flatnonzero(np.linalg.norm(wanted - centre, axis=1) - radius <= reach)
         step = max(1, 20_000_000 // len(ids))
-        parts = [best(query_ids[may[i : i + step]], wanted[may[i : i + step]], ids, vectors, k) for i in range(0, len(may), step)]
-        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        return pd.concat([best(query_ids[i : i + step], wanted[i : i + step], ids, vectors, k) for i in range(0, len(wanted), step)])
 
     return search
 
@@ -151,6 +182,12 @@ def top(found: DataFrame, k: int) -> DataFrame:
     return pairs.groupBy("query_id").agg(near.alias("near"))
 
 
+def in_ranks(found: DataFrame) -> DataFrame:
+    """A row for each neighbour of (query_id, near)."""
+    placed = found.select("query_id", F.posexplode("near").alias("at", "n"))
+    return placed.select("query_id", (F.col("at") + 1).alias("rank"), "n.vec_id", "n.score")
+
+
 def usable(vectors: DataFrame) -> DataFrame:
     """(vec_id, vector): finite vectors other than zero, in double precision, of the commonest length."""
     v = F.col("embedding").cast("array<double>")
@@ -167,7 +204,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, orders: int = ORD
     vectors has vec_id and embedding; is_query is a condition on vec_id. Null
     and zero vectors, those with null or non-finite components, those of
     another length than most and rows without vec_id take no part. Rows that
-    repeat a vec_id count as one candidate, at its smallest distance.
+    repeat a vec_id count as one candidate, at its smallest distance. An empty
+    table gives no rows.
     """
     keyed = stage(usable(vectors).mapInPandas(curve_keys(orders), "vec_id long, vector array<double>, keys array<long>"), "keyed")
     rows = keyed.withColumn("is_query", is_query)
@@ -179,22 +217,25 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, orders: int = ORD
         found = near if found is None else found.union(near)
     first = stage(top(found, k), "near")
 
-    n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is_query")).first()
-    blocks, groups = n_rows // BLOCK_ROWS + 1, n_queries // QUERY_ROWS + 1
+    blocks = min(rows.count() // BLOCK_ROWS + 1, MAX_BLOCKS)
     ordered = rows.select("vec_id", "vector", F.get("keys", F.lit(0)).alias("key"))
     ordered = ordered.repartitionByRange(blocks, "key", "vec_id").withColumn("block", F.spark_partition_id())
-    ordered = stage(ordered.drop("key"), "blocks").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    ordered = stage(ordered.drop("key"), "blocks")
+    found = ordered.groupBy("block").applyInPandas(centre, "block int, centre array<double>, radius double").collect()
+    if not found:
+        return in_ranks(first)
+    reach = blocks_in_reach(*(np.array([row[c] for row in found]) for c in ("block", "centre", "radius")))
     within = F.when(F.size("near") == k, F.element_at("near", -1)["score"]).alias("within")
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "vector").join(first, "query_id", "left")
-    group = F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("group")
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    queries = queries.select("query_id", "vector", within, group, every_block)
-    searched = ordered.groupBy("block", "group").cogroup(queries.groupBy("block", "group")).applyInPandas(search_blocks(k), RESULT)
+    queries = stage(queries.select("query_id", "vector", within).mapInPandas(reach, "query_id long, vector array<double>, block int"), "sent")
+    # A block is repeated for every QUERY_ROWS queries that are sent to it.
+    groups = queries.groupBy("block").agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("groups"))
+    ordered = ordered.join(groups, "block").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    parts = groups.select("block", F.col("groups").alias("parts"))
+    queries = queries.join(parts, "block").withColumn("group", F.pmod(F.xxhash64("query_id"), "parts").cast("int"))
+    searched = ordered.groupBy("block", "group").cogroup(queries.groupBy("block", "group")).applyInPandas(search_block(k), RESULT)
     known = first.select("query_id", F.explode("near").alias("n")).select("query_id", "n.vec_id", "n.score")
-    every = top(known.union(searched), k)
-    return every.select("query_id", F.posexplode("near").alias("at", "n")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), "n.vec_id", "n.score"
-    )
+    return in_ranks(top(known.union(searched), k))
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,27 @@ def test_nearest_equals_all_distances(spark):
     twice = neighbours.nearest(frame.union(frame).repartition(4), F.col("vec_id") % 10 == 0, k=5).collect()
     assert {(r.query_id, r["rank"], r.vec_id) for r in twice} == {(r.query_id, r["rank"], r.vec_id) for r in found} and len(twice) == 200
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
+def test_equal_distances_in_different_blocks_rank_by_id(spark, monkeypatch):
+    """Neighbours at the same distance on all sides of a query, in data with structure and very different scales."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(6, 6)) * 10.0 ** np.arange(6)[:, None]
+    sides = np.concatenate((np.eye(6), -np.eye(6), rng.normal(size=(48, 6)) + 3))
+    vectors = np.concatenate([c + np.concatenate((np.zeros((1, 6)), sides)) for c in np.round(centres)])
+    order = rng.permutation(len(vectors))
+    ids = np.where(order % 61 == 0, order // 61 * 1000, order + 1_000_001 - (order % 1000 == 999))
+    frame = spark.createDataFrame([(int(i), vectors[o].tolist()) for i, o in zip(ids, order)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame.repartition(3), F.col("vec_id") < 6000, k=8, orders=1, window=2).collect()
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in found}
+    by_id = dict(zip(ids.tolist(), vectors[order]))
+    for query in range(0, 6000, 1000):
+        near = sorted((float(np.sqrt(((v - by_id[query]) ** 2).sum())), i) for i, v in by_id.items() if i != query)[:8]
+        assert [got[query, rank] for rank in range(1, 9)] == [(i, d) for d, i in near]
+
+
+def test_distances_of_extreme_vectors():
+    a = np.array([[3e200, 0.0], [3e-200, 0.0], [1.0, 2.0], [5.0, 5.0]])
+    b = np.array([[0.0, 4e200], [0.0, 4e-200], [4.0, 6.0], [5.0, 5.0]])
+    np.testing.assert_allclose(neighbours.distances(a, b), [5e200, 5e-200, 5, 0])
