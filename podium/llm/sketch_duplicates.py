@@ -191,22 +191,27 @@ def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def pairs_between(apart: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that can be similar enough.
+    """Pairs (a, b) of different components that can be similar enough, and are likely to be.
 
-    apart also has own, and all bands of a node. What no other node has can't
+    apart also has own, a node's sketch, and all bands of it that are apart. What no other node has can't
     be in common, and makes the union larger; so many nodes are ruled out by
     themselves, as no node of their band is small enough to match the rest. A
     pair is formed in the lowest of the bands that both are in.
     """
     rest = F.col("n") - F.col("own")
     outside = apart.where("root != main").where(100 * rest >= percent * (F.greatest("smallest", rest) + F.col("own")))
-    outside = outside.select(F.col("band").alias("of_band"), *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "root", "bands")))
+    outside = outside.select(F.col("band").alias("of_band"), *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "own", "root", "bands", "sketch")))
     common = F.least(rest, F.col("other_n") - F.col("other_own"))
     may = 100 * common >= percent * (F.col("n") + F.col("other_n") - common)
     once = (F.col("root") == F.col("main")) | (F.col("node") < F.col("other_node"))
     lowest = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")
     pairs = apart.join(outside, (F.col("band") == F.col("of_band")) & (F.col("root") != F.col("other_root")) & may & once & lowest)
-    return pairs.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+    pairs = pairs.select(
+        F.greatest("node", "other_node").alias("a"),
+        F.least("node", "other_node").alias("b"),
+        *("n", F.col("other_n").alias("m"), F.col("sketch").alias("a_bands"), F.col("other_sketch").alias("b_bands")),
+    )
+    return pairs.mapInArrow(keep_likely(percent / 100 - SLACK), "a long, b long")
 
 
 def links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
@@ -232,9 +237,10 @@ def links(docs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFr
         return roots
     sets = stage(token_sets(docs, apart.select("node"), nodes, width), "sets")
     bands = apart.groupBy("node").agg(F.collect_list("band").alias("bands"))
-    apart = apart.join(bands.join(own_tokens(sets), "node", "left"), "node").withColumn("own", F.coalesce("own", F.lit(0)))
-    rest = pairs_between(stage(apart, "apart"), percent).join(first, ["a", "b"], "left_anti")
-    return connected_components(known.union(confirmed(likely(rest, nodes, percent), sets, percent)))
+    about = bands.join(own_tokens(sets), "node", "left").join(nodes.select("node", F.col("bands").alias("sketch")), "node")
+    apart = stage(apart.join(about, "node").withColumn("own", F.coalesce("own", F.lit(0))), "apart")
+    rest = pairs_between(apart, percent).join(first, ["a", "b"], "left_anti")
+    return connected_components(known.union(confirmed(rest, sets, percent)))
 
 
 def sketch_families(docs: DataFrame, percent: int = PERCENT, width: int = WIDTH) -> DataFrame:

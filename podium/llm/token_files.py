@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ ORC_OPTIONS = {
 def word_encoder(tokenizer: Tokenizer):
     def encode(words: list[str]) -> list[bytes]:
         found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     return encode
 
