@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from podium.llm.word_codes import WordCodes
+from podium.llm.word_codes import PieceCodes, WordCodes
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -61,8 +61,8 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encoder(ranks: dict[bytes, int]) -> WordCodes:
-    return WordCodes(lambda words: [np.array(merge(w.encode(), ranks), dtype="<u4").tobytes() for w in words])
+def encoder(ranks: dict[bytes, int]) -> PieceCodes:
+    return PieceCodes(WordCodes(lambda words: [np.array(merge(w.encode(), ranks), dtype="<u4").tobytes() for w in words]))
 
 
 def decode(ids: bytes, pieces: list[bytes]) -> bytes:

@@ -9,10 +9,10 @@ in parallel and skip those that can't hold the documents asked for.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from podium.llm.word_codes import WordCodes
+from podium.llm.word_codes import PieceCodes
 from podium.runtime import new_work_dir
 
 END = 2
@@ -36,22 +36,41 @@ ORC_OPTIONS = {
 }
 
 
-def word_encoder(tokenizer: Tokenizer):
-    def encode(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
+def piece_encoder(tokenizer: Tokenizer):
+    """The codes of many pieces, which the tokenizer reads as the lines of one text.
+
+    A line break between words is always a token of its own. Pieces that hold
+    more white space than a first space are read one by one, and empty ones.
+    """
+    simple = re.compile(r" ?\S+").fullmatch
+    (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        apart = [i for i, piece in enumerate(pieces) if not simple(piece)]
+        lines = list(pieces)
+        for i in apart:
+            lines[i] = "."
+        (found,) = tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        ends = np.flatnonzero(ids == line_break).tolist()
+        data = ids.tobytes()
+        codes = [data[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])]
+        if apart:
+            for i, x in zip(apart, tokenizer.encode_batch_fast([pieces[i] for i in apart], add_special_tokens=False)):
+                codes[i] = np.array(x.ids, dtype="<u4").tobytes()
+        return codes
 
     return encode
 
 
 @cache
-def encoder(model: str) -> WordCodes:
+def encoder(model: str) -> PieceCodes:
     """One encoder for all tasks of a worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model)
     # Texts may hold the strings of special tokens; they are ordinary text.
     tokenizer.encode_special_tokens = True
-    return WordCodes(word_encoder(tokenizer))
+    return PieceCodes(piece_encoder(tokenizer))
 
 
 def encode_batches(model: str, end: int):

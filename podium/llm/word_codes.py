@@ -1,57 +1,63 @@
-"""Token ids of texts from the token ids of their distinct words."""
+"""Token ids of texts from the token ids of the pieces they repeat.
+
+Codes are ids as little-endian 32-bit integers, so a text's code is that of its
+pieces joined.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import regex
 
 # The split that byte-level BPE vocabularies are made with: merges never cross it.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split always begins a word at a space before anything but white space.
+BEFORE_WORD = re.compile(r" (?=\S)")
 # Some 250 MB.
-KNOWN_WORDS = 1_200_000
+KNOWN_PIECES = 1_200_000
 
 
-class WordCodes:
-    """Encodes distinct words once, with a function from new words to their codes.
+class PieceCodes:
+    """Encodes each distinct piece once, with a function from new pieces to their codes.
 
-    Codes are ids as little-endian 32-bit integers, so a text's code is that of
-    its words joined. Most texts are cut at single spaces alone, which no merge
-    crosses; the pieces between, mostly a word with its punctuation, are looked
-    up as they are, and only new ones are split further. Some KNOWN_WORDS pieces,
-    and those of one text, are remembered at a time.
+    A piece is what stands between spaces, mostly a word with its punctuation.
+    Some KNOWN_PIECES, and those of one text, are remembered at a time.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
-        self.encode_words = encode_words
-        # What follows a space, encoded with that space; and words without one.
-        self.after_space: dict[str, bytes] = {}
-        self.bare: dict[str, bytes] = {}
-        self.split = regex.compile(SPLIT).findall
+    def __init__(self, encode_each: Callable[[list[str]], list[bytes]]) -> None:
+        self.encode_each = encode_each
+        # What follows a space, encoded with that space. Nothing in it is empty or begins with white space.
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        known = self.known
         first, *pieces = text.split(" ")
-        known = self.after_space
-        try:
-            return self.of_words(first) + b"".join([known[p] for p in pieces])
-        except KeyError:
-            # White space around the space may form one word with it.
-            if any(not p or p[0].isspace() for p in pieces):
-                return self.of_words(text)
-        if len(known) > KNOWN_WORDS:
+        new = list(set(pieces).difference(known))
+        if any(not p or p[0].isspace() for p in new):
+            first, *pieces = BEFORE_WORD.split(text)
+            new = list(set(pieces).difference(known))
+        if len(known) > KNOWN_PIECES:
             known.clear()
-        new = list({p for p in pieces if p not in known})
-        known.update(zip(new, self.of_each([" " + p for p in new])))
-        return self.of_words(first) + b"".join([known[p] for p in pieces])
+            new = list(set(pieces))
+        start, *codes = self.encode_each([first, *(" " + p for p in new)])
+        known.update(zip(new, codes))
+        return start + b"".join([known[p] for p in pieces])
+
 
-    def of_words(self, text: str) -> bytes:
-        return self.of_each([text])[0] if text else b""
+class WordCodes:
+    """The codes of pieces from those of their words, cut by SPLIT; words without a space are remembered."""
+
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
+        self.encode_words = encode_words
+        self.bare: dict[str, bytes] = {}
+        self.split = regex.compile(SPLIT).findall
 
-    def of_each(self, texts: list[str]) -> list[bytes]:
-        """The code of each text, all of whose new words are encoded together."""
-        if len(self.bare) > KNOWN_WORDS // 4:
+    def __call__(self, pieces: list[str]) -> list[bytes]:
+        if len(self.bare) > KNOWN_PIECES // 4:
             self.bare.clear()
-        split = [self.split(text) for text in texts]
+        split = [self.split(piece) for piece in pieces]
         found = {w: c for words in split for w in words if (c := self.bare.get(w)) is not None}
         new = list({w for words in split for w in words if w not in found})
         codes = dict(zip(new, self.encode_words(new))) if new else {}
