@@ -17,12 +17,30 @@ import numpy as np
 END = 1
 UNITS = 16
 WINDOW = 16
+# Windows for scoring need no gradients and are longer.
+SCORE_WINDOW = 64
+# Training reads longer documents in stretches of so many tokens, so that one long document doesn't leave few streams.
+STRETCH = 1024
+
+
+def stretches(docs: list[np.ndarray], size: int) -> tuple[list[np.ndarray], set[int]]:
+    """docs in parts of at most size new tokens, and which parts begin with the token before them."""
+    found, continued = [], set()
+    for doc in docs:
+        found.append(doc[:size])
+        for at in range(size, len(doc), size):
+            continued.add(len(found))
+            found.append(doc[at - 1 : at + size])
+    return found, continued
 
 
 class Streams:
-    """Documents (arrays of ids, each with its end) laid out in rows of nearly equal length."""
+    """Documents (arrays of ids, each with its end) laid out in rows of nearly equal length.
+
+    The first token of those in continued is only read, not predicted.
+    """
 
-    def __init__(self, docs: list[np.ndarray], rows: int) -> None:
+    def __init__(self, docs: list[np.ndarray], rows: int, continued: set[int] = frozenset()) -> None:
         lengths = np.array([len(d) for d in docs])
         rows = max(1, min(rows, int(lengths.sum() // max(lengths.max(initial=1), 1)) + 1))
         free = [(0, r) for r in range(rows)]
@@ -38,6 +56,10 @@ class Streams:
             self.targets[row, at : at + lengths[i]] = docs[i]
             self.doc[row, at : at + lengths[i]] = i
         self.inputs = np.concatenate((np.full((rows, 1), END, dtype=np.int32), self.targets[:, :-1]), axis=1)
+        for i, row, at in place:
+            self.inputs[row, at] = END
+            if i in continued:
+                self.doc[row, at] = -1
 
     def windows(self, size: int):
         for at in range(0, self.targets.shape[1], size):
@@ -48,9 +70,21 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(-1, keepdims=True))
+def softmax(x: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of each row, and the logarithm of its target's. Overwrites x."""
+    np.minimum(x, 80, out=x)  # exp of more overflows
+    of_target = x[np.arange(len(x)), target]
+    np.exp(x, out=x)
+    total = x @ np.ones(x.shape[1], dtype=x.dtype)
+    x /= total[:, None]
+    return x, of_target - np.log(total)
+
+
+def loss(shares: np.ndarray, target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient of the weighted log probability of each row's target. Overwrites shares."""
+    shares *= -weight[:, None]
+    shares[np.arange(len(shares)), target] += weight
+    return shares
 
 
 class Model:
@@ -112,28 +146,23 @@ class Model:
         """Natural log probability of each target; with grads, also the gradients of the weighted sum."""
         w, h, t = self.w, states.reshape(-1, self.units), targets.ravel()
         cls, word = t // self.size, t % self.size
-        rows = np.arange(len(t))
-        of_class = log_softmax(h @ w["class"] + w["class_bias"])
-        out = of_class[rows, cls]
+        shares, out = softmax(h @ w["class"] + w["class_bias"], cls)
         if grads is not None:
-            error = -np.exp(of_class)
-            error[rows, cls] += 1
-            error *= weight.ravel()[:, None]
+            weight = weight.ravel()
+            error = loss(shares, cls, weight)
             grads["class"], grads["class_bias"] = h.T @ error, error.sum(0)
             back = error @ w["class"].T
             grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        order = np.argsort(cls, kind="stable")
+        order = np.argsort(cls.astype(np.int16), kind="stable")
         ends = np.searchsorted(cls[order], np.arange(len(w["word"]) + 1))
         for c in np.flatnonzero(np.diff(ends)):
             at = order[ends[c] : ends[c + 1]]
-            of_word = log_softmax(h[at] @ w["word"][c] + w["word_bias"][c])
-            inner = np.arange(len(at))
-            out[at] += of_word[inner, word[at]]
+            own = h[at]
+            shares, found = softmax(own @ w["word"][c] + w["word_bias"][c], word[at])
+            out[at] += found
             if grads is not None:
-                error = -np.exp(of_word)
-                error[inner, word[at]] += 1
-                error *= weight.ravel()[at, None]
-                grads["word"][c], grads["word_bias"][c] = h[at].T @ error, error.sum(0)
+                error = loss(shares, word[at], weight[at])
+                grads["word"][c], grads["word_bias"][c] = own.T @ error, error.sum(0)
                 back[at] += error @ w["word"][c].T
         if grads is not None:
             grads["states"] = back.reshape(states.shape)
@@ -145,21 +174,21 @@ class Model:
         states, last = self.run(inputs, state, kept)
         self.log_probability(states, targets, grads, weight)
         back = grads.pop("states")
-        given = np.empty((*inputs.shape, 3 * u), dtype=np.float32)
-        grads["state"], grads["state_bias"] = np.zeros_like(w["state"]), np.zeros_like(w["state_bias"])
+        before, own_new, update, reset, new = (np.stack(x) for x in zip(*kept))
+        # What a change of the state does to what goes into the three gates, before their weights.
+        to_new = (1 - update) * (1 - new * new)
+        to_gates = np.concatenate(((before - new) * update * (1 - update), to_new * own_new * reset * (1 - reset), to_new * reset), axis=2)
+        cleared = (inputs != END)[..., None].astype(np.float32)
+        from_state, own = np.ascontiguousarray(w["state"].T), np.empty_like(to_gates)
         carried = np.zeros_like(state)
         for t in range(len(inputs) - 1, -1, -1):
-            before, own_new, update, reset, new = kept[t]
-            d = back[t] + carried
-            d_new = d * (1 - update) * (1 - new * new)
-            d_update = d * (before - new) * update * (1 - update)
-            d_reset = d_new * own_new * reset * (1 - reset)
-            given[t] = np.concatenate((d_update, d_reset, d_new), axis=1)
-            own = np.concatenate((d_update, d_reset, d_new * reset), axis=1)
-            grads["state"] += before.T @ own
-            grads["state_bias"] += own.sum(0)
-            carried = (d * update + own @ w["state"].T) * (inputs[t] != END)[:, None]
-        flat, ids = given.reshape(-1, 3 * u), inputs.ravel()
+            back[t] += carried
+            np.multiply(to_gates[t].reshape(-1, 3, u), back[t][:, None], out=own[t].reshape(-1, 3, u))
+            carried = (back[t] * update[t] + own[t] @ from_state) * cleared[t]
+        flat = own.reshape(-1, 3 * u)
+        grads["state"], grads["state_bias"] = before.reshape(-1, u).T @ flat, flat.sum(0)
+        own[..., 2 * u :] = back * to_new
+        ids = inputs.ravel()
         order = np.argsort(ids, kind="stable")
         found, starts = np.unique(ids[order], return_index=True)
         grads["input"] = np.zeros_like(w["input"])
@@ -168,7 +197,8 @@ class Model:
 
     def train(self, docs: list[np.ndarray], moments: dict, rate: float, rows: int = 512) -> None:
         """One pass over docs in place, with Adam steps; moments is kept by the caller between calls."""
-        streams = Streams(docs, rows)
+        parts, continued = stretches(docs, STRETCH)
+        streams = Streams(parts, rows, continued)
         state = np.zeros((len(streams.targets), self.units), dtype=np.float32)
         for inputs, targets, doc in streams.windows(WINDOW):
             weight = (doc >= 0).astype(np.float32)
@@ -186,7 +216,7 @@ class Model:
         streams = Streams(docs, rows)
         state = np.zeros((len(streams.targets), self.units), dtype=np.float32)
         total = np.zeros(len(docs) + 1)
-        for inputs, targets, doc in streams.windows(WINDOW):
+        for inputs, targets, doc in streams.windows(SCORE_WINDOW):
             states, state = self.run(inputs, state)
             found = self.log_probability(states, targets)
             total += np.bincount(doc.ravel() + 1, weights=found.ravel(), minlength=len(total))
