@@ -28,6 +28,19 @@ def test_gradients_match_differences():
         np.testing.assert_allclose((up - down) / 2e-2, grads[name][at], atol=2e-4)
 
 
+def test_stretches_predict_every_token_once():
+    docs = [np.append(np.arange(2, 2 + n), gru.END).astype(np.int32) for n in (0, 3, 4, 5, 23)]
+    parts, continued = gru.stretches(docs, 5)
+    streams = gru.Streams(parts, 3, continued)
+    predicted = streams.doc >= 0
+    assert sorted(streams.targets[predicted]) == sorted(np.concatenate(docs))
+    # Each is predicted from the token before it, the first of a document from an end.
+    first, end = streams.targets == 2, streams.targets == gru.END
+    inner = predicted & ~first & ~end
+    assert (streams.inputs[inner] == streams.targets[inner] - 1).all()
+    assert (streams.inputs[predicted & first] == gru.END).all()
+
+
 def test_model_learns_and_scores_whole_documents():
     """Tokens that follow each other in a fixed order are predicted far better than by their frequency."""
     rng = np.random.default_rng(2)
