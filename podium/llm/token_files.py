@@ -25,7 +25,7 @@ from podium.llm.word_codes import PieceCodes
 from podium.runtime import new_work_dir
 
 END = 2
-FILE_COLUMNS = "doc_id long, part int, n_tokens long, tokens array<int>"
+FILE_COLUMNS = "doc_id long, part int, place long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
     "orc.bloom.filter.fpp": "0.01",
@@ -83,7 +83,8 @@ def encode_batches(model: str, end: int):
             flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
             tokens = pa.ListArray.from_arrays(pa.array(offsets), flat)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["part"], pa.array(sizes), tokens], names=["doc_id", "part", "n_tokens", "tokens"]
+                [batch["doc_id"], batch["part"], batch["place"], pa.array(sizes), tokens],
+                names=["doc_id", "part", "place", "n_tokens", "tokens"],
             )
 
     return encode
@@ -103,13 +104,13 @@ def write_tokens(docs: DataFrame, model: str, path: str, end: int = END) -> None
     key = ("doc_id", "text_hash")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     ordered = rows.repartitionByRange(*key).sortWithinPartitions(*key)
-    parts = ordered.select("doc_id", F.spark_partition_id().alias("part"), "text")
+    parts = ordered.select("doc_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place"), "text")
     encoded = parts.mapInArrow(encode_batches(model, end), FILE_COLUMNS)
     encoded.write.options(**ORC_OPTIONS).orc(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, part, n_tokens, tokens). A filter on doc_id reads only the stripes that may hold it."""
+    """(doc_id, part, place, n_tokens, tokens); place grows in the order of the files. A filter on doc_id reads only the stripes that may hold it."""
     return spark.read.schema(FILE_COLUMNS).orc(path)
 
 
@@ -120,8 +121,8 @@ def checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat = memoryview(np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), dtype="<i4")).cast("B")
         sums = [zlib.crc32(flat[4 * a : 4 * b]) for a, b in zip(offsets[:-1], offsets[1:])]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["part"], batch["n_tokens"], pa.array(sums, pa.int64())],
-            names=["doc_id", "part", "n_tokens", "ids_crc32"],
+            [batch["doc_id"], batch["part"], batch["place"], batch["n_tokens"], pa.array(sums, pa.int64())],
+            names=["doc_id", "part", "place", "n_tokens", "ids_crc32"],
         )
 
 
@@ -131,11 +132,11 @@ def token_index(tokens: DataFrame) -> DataFrame:
     Running sums are taken within each written part and over the parts' totals,
     of which there are as many as files.
     """
-    rows = tokens.mapInArrow(checksums, "doc_id long, part int, n_tokens long, ids_crc32 long")
+    rows = tokens.mapInArrow(checksums, "doc_id long, part int, place long, n_tokens long, ids_crc32 long")
     before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = tokens.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     offsets = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    within = W.partitionBy("part").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(W.unboundedPreceding, -1)
+    within = W.partitionBy("part").orderBy("place").rowsBetween(W.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
     return rows.join(offsets, "part").select("doc_id", start.alias("start"), "n_tokens", "ids_crc32")
 

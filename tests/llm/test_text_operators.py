@@ -264,6 +264,24 @@ def test_token_files_are_ordered_and_indexed(spark, docs, rows, tmp_path):
     assert written.where("doc_id = 9").count() == 1
 
 
+def test_token_index_follows_the_files_for_repeated_ids_and_no_rows(spark, tmp_path):
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as f:
+        model = f.read()
+    rows = [(1, "word " * n) for n in range(12)] + [(2, None), (None, "é")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    token_files.write_tokens(docs, model, str(tmp_path / "ids"))
+    written = token_files.read_tokens(spark, str(tmp_path / "ids"))
+    lists = [r.tokens for r in sorted(written.collect(), key=lambda r: r.place)]
+    stream = [i for ids in lists for i in ids]
+    found = token_files.token_index(written).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        ids = np.array(stream[r.start : r.start + r.n_tokens], dtype="<u4")
+        assert zlib.crc32(ids.tobytes()) == r.ids_crc32
+    token_files.write_tokens(docs.limit(0), model, str(tmp_path / "none"))
+    assert token_files.token_index(token_files.read_tokens(spark, str(tmp_path / "none"))).count() == 0
+
+
 def test_likelihood_matches_plain_counts(docs, rows):
     def tokens(text):
         return (text or "").encode().lower().split() + [b"\n"]
