@@ -388,11 +388,8 @@ def incremental_entry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return every ingested row."""
     work = new_work_dir(spark, "ingest")
     for _ in range(2):
-        listing = (
-            spark.readStream.schema(SOURCE_FILES_SCHEMA)
-            .option("pathGlobFilter", "source_files.parquet")
-            .parquet(tables_dir)
-        )
+        # Streams take a folder or a pattern; as a pattern the table may be one file or a folder of files.
+        listing = spark.readStream.schema(SOURCE_FILES_SCHEMA).parquet(table_path(tables_dir, "{source_files}"))
         incremental.start_entry_ingest(listing, f"{work}/out", f"{work}/checkpoint").await_termination()
     return incremental.ingested_entries(spark, f"{work}/out")
 

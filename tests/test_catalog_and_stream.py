@@ -7,8 +7,10 @@ import os
 import tempfile
 import zipfile
 from collections import Counter
+from datetime import datetime
 
-from podium.schemas import ENTRY_COLUMNS
+from podium.plans import jobs
+from podium.schemas import ENTRY_COLUMNS, SOURCE_FILES_SCHEMA
 from podium.sources import catalog
 from podium.streaming import incremental
 
@@ -130,3 +132,13 @@ def test_stream_ingests_each_file_once_across_restarts(spark):
     assert [r.Medal for r in rows if r.ID == 3] == ["Gold"]
     problems = [r.path for r in incremental.ingest_problems(spark, out).collect()]
     assert problems == ["landing/entries/broken.csv.zip"]
+
+
+def test_listing_stored_as_a_folder_of_files_is_ingested(spark):
+    listed = [
+        (f"landing/entries/{i}.csv", datetime(2020, 1, 1), 0, f"{HEADER}\n{_entry_line(i)}\n{_entry_line(i)}\n".encode()) for i in range(3)
+    ]
+    tables = tempfile.mkdtemp(prefix="run-")
+    for row in listed:
+        spark.createDataFrame([row], SOURCE_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tables}/source_files.parquet")
+    assert Counter(r.ID for r in jobs.incremental_entry_ingest(spark, tables).collect()) == {0: 2, 1: 2, 2: 2}
