@@ -60,9 +60,9 @@ def start_entry_ingest(
     last committed batch.
     """
     # A path listed again is the same file; the checkpoint remembers the paths
-    # seen. Dealing the files out by path also spreads them over tasks.
+    # seen. That also deals the files out by path, as decoding them one by one needs it.
     files = landing.entry_files(landed.select("path", "content"), prefix).dropDuplicates(["path"])
-    decoded = landing.decode_files(files, ENTRY_COLUMNS, give=landing.DIRECT)
+    decoded = landing.decode_files(files, ENTRY_COLUMNS, spread=True, give=landing.DIRECT)
     typed = cast_text_columns(decoded, ENTRY_SCHEMA, keep=STATUS_COLUMNS)
     writer = (
         typed.writeStream.format("parquet")
