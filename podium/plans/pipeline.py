@@ -61,7 +61,7 @@ def files_to_study_tables(
     spark: SparkSession,
     files: DataFrame,
     work_dir: str,
-    spread: bool = False,
+    spread: bool = True,
 ) -> StudyTables:
     """Landed files to the two saved study tables.
 
