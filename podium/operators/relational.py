@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.expressions import add_columns, count_where, round_half_up
+from podium.runtime import written_once
 
 # A lookup that Spark puts at up to this many bytes is shipped whole to every
 # task. Committee lookups take a few kilobytes; the bound keeps a broadcast far
@@ -30,6 +31,30 @@ def size_in_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that occur once, rows that may occur again); together they are ``rows``.
+
+    Rows are told apart by a hash, NULL being a value like others. Only hashes are
+    counted, so a task holds a few bytes for each of its rows, and rows are not
+    moved unless a great many repeat. Rows that merely share a hash are in the
+    second part, which is to be grouped by all columns. ``rows`` are read anew
+    for each part.
+    """
+    mark = "__row_hash"
+    marked = rows.withColumn(mark, F.xxhash64(*rows.columns))
+    counted = marked.groupBy(mark).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = written_once(counted.where(F.col("copies") > 1).select(mark), "repeated_rows")
+    if size_in_bytes(repeated) <= BROADCAST_MAX_BYTES:
+        repeated = F.broadcast(repeated)
+    return tuple(marked.join(repeated, mark, how).drop(mark) for how in ("left_anti", "left_semi"))
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, as ``distinct`` gives it, for tables in which few rows repeat."""
+    once, again = split_by_repeats(rows)
+    return once.union(again.distinct())
+
+
 def left_lookup_join(
     fact: DataFrame,
     lookup: DataFrame,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.relational import split_by_repeats
 from podium.plans.sql_common import ENTRIES_CTE, LOOKUP_CTE
 from podium.schemas import ENTRY_COLUMNS
 
@@ -78,9 +79,11 @@ SELECT * FROM t WHERE reason IS NOT NULL"""
 def repeated_entry_rows(entries: DataFrame) -> DataFrame:
     """Entry rows occurring more than once (NULL equal to NULL), with ``copies``.
 
-    Copies that one task reads are counted there, before the shuffle.
+    Only rows that may have copies are grouped by all columns. Copies that one
+    task reads are counted there, before the shuffle.
     """
-    return entries.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    _, again = split_by_repeats(entries.select(*ENTRY_COLUMNS))
+    return again.groupBy(*ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 REPEATED_ENTRY_ROWS_SQL = f"""WITH {ENTRIES_CTE}
