@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from podium.operators.relational import distinct_rows
 from podium.plans.sql_common import ENTRIES_CTE
 from podium.schemas import MEDAL_COLOURS
 
@@ -29,7 +30,7 @@ def earlier_record(entries: DataFrame) -> DataFrame:
     """
     medals = entries.where(F.col("Medal").isin(*MEDAL_COLOURS)).groupBy("ID", "Games", "Event", "Medal").agg(F.min("Year").alias("Year"))
     won = medals.select("ID", "Year", F.lit(1).alias("medal"))
-    years = entries.select("ID", "Year", F.lit(0).alias("medal")).distinct()
+    years = entries.select("ID", "Year", F.lit(0).alias("medal"))
     by_year = years.union(won).groupBy("ID", "Year").agg(F.sum("medal").alias("medals"))
     earlier = W.partitionBy("ID").orderBy("Year").rowsBetween(W.unboundedPreceding, -1)
     return by_year.select(
@@ -42,7 +43,7 @@ def earlier_record(entries: DataFrame) -> DataFrame:
 
 def winner_features(entries: DataFrame) -> DataFrame:
     """One row per distinct entry row: who, when, where, the features, and whether it won a medal."""
-    rows = entries.distinct()
+    rows = distinct_rows(entries)
     measures = ("Height", "Weight")
     groups = rows.groupBy(F.col("Sport").alias("of_sport"), F.col("Sex").alias("of_sex")).agg(
         *(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from podium.operators.relational import distinct_rows, split_by_repeats
-from podium.plans import quality
+from podium.plans import quality, winner_features
 from podium.schemas import ENTRY_SCHEMA
 
 ROWS = [(1, "a", None), (1, "a", None), (1, None, "a"), (2, "b", None), (None, None, None), (None, None, None), (3, "c", "c")]
@@ -34,3 +34,9 @@ def test_only_rows_with_copies_are_grouped(spark):
     found = quality.repeated_entry_rows(spark.createDataFrame([entry(1), entry(2), entry(1), entry(1, "Gold")], ENTRY_SCHEMA))
     assert [(r.ID, r.Medal, r.copies) for r in found.collect()] == [(1, None, 2)]
     assert "LeftSemi" in plan(found)
+
+
+def test_winner_features_keep_single_rows_in_place(spark):
+    found = winner_features.winner_features(spark.createDataFrame([entry(1), entry(2), entry(1), entry(1, "Gold")], ENTRY_SCHEMA))
+    assert sorted((r.ID, r.won) for r in found.collect()) == [(1, False), (1, True), (2, False)]
+    assert "LeftAnti" in plan(found)
