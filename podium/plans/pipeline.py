@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.plans.analyses import attributes_medals, denormalize
-from podium.operators.relational import left_lookup_join
+from podium.operators.relational import distinct_rows, left_lookup_join
 from podium.plans.quality import split_valid_entries
 from podium.schemas import DENORMALIZED_COLUMNS, ENTRY_COLUMNS
 from podium.sources import catalog, landing
@@ -97,6 +97,6 @@ def merge_entries(held: DataFrame, landed: DataFrame, lookup: DataFrame, work_di
     spark = held.sparkSession
     valid, broken = split_valid_entries(held.unionByName(landed))
     broken.write.mode("errorifexists").parquet(f"{work_dir}/set_aside")
-    merged = left_lookup_join(valid.distinct(), lookup.distinct(), "NOC").select(*DENORMALIZED_COLUMNS)
+    merged = left_lookup_join(distinct_rows(valid), lookup.distinct(), "NOC").select(*DENORMALIZED_COLUMNS)
     catalog.save_table(merged, ENTRY_HISTORY_TABLE, f"{work_dir}/{ENTRY_HISTORY_TABLE}")
     return catalog.table_scan(spark, ENTRY_HISTORY_TABLE)
