@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from podium.llm.word_codes import PieceCodes, WordCodes
+from podium.llm.word_codes import TextCodes
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -61,8 +61,8 @@ def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def encoder(ranks: dict[bytes, int]) -> PieceCodes:
-    return PieceCodes(WordCodes(lambda words: [np.array(merge(w.encode(), ranks), dtype="<u4").tobytes() for w in words]))
+def encoder(ranks: dict[bytes, int]) -> TextCodes:
+    return TextCodes(lambda words: [np.array(merge(w.encode(), ranks), dtype="<u4").tobytes() for w in words])
 
 
 def decode(ids: bytes, pieces: list[bytes]) -> bytes:
@@ -83,7 +83,8 @@ def each_text(ranks: dict[bytes, int], columns: Callable[[list[bytes]], list[pa.
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = encoder(ranks)
         for batch in batches:
-            found = columns([codes.encode(text or "") for text in batch["text"].to_pylist()])
+            ids, starts = codes.encode_texts(batch["text"])
+            found = columns([ids[a:b].tobytes() for a, b in zip(starts, starts[1:])])
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), *found], names=[*kept, *names])
 

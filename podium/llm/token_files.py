@@ -8,10 +8,10 @@ in parallel and skip those that can't hold the documents asked for.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -20,11 +20,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from podium.llm.word_codes import PieceCodes
+from podium.llm.word_codes import TextCodes
 from podium.runtime import new_work_dir
 
 END = 2
+# Libraries differ in the letters and digits that Unicode added lately. This matches all but blocks that are complete.
+UNSETTLED = (
+    r"[^\x{0}-\x{52F}\x{2000}-\x{206F}\x{20A0}-\x{2BFF}\x{3000}-\x{303F}\x{3041}-\x{3096}\x{30A1}-\x{30FA}"
+    r"\x{4E00}-\x{9FA5}\x{AC00}-\x{D7A3}\x{FE00}-\x{FE0F}\x{FF01}-\x{FF5E}\x{1F300}-\x{1FAFF}]"
+)
 FILE_COLUMNS = "doc_id long, part int, place long, n_tokens long, tokens array<int>"
 ORC_OPTIONS = {
     "orc.bloom.filter.columns": "doc_id",
@@ -36,54 +42,75 @@ ORC_OPTIONS = {
 }
 
 
-def piece_encoder(tokenizer: Tokenizer):
-    """The codes of many pieces, which the tokenizer reads as the lines of one text.
-
-    A line break between words is always a token of its own. Pieces that hold
-    more white space than a first space are read one by one, and empty ones.
-    """
-    simple = re.compile(r" ?\S+").fullmatch
-    (line_break,) = tokenizer.encode("\n", add_special_tokens=False).ids
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        apart = [i for i, piece in enumerate(pieces) if not simple(piece)]
-        lines = list(pieces)
-        for i in apart:
-            lines[i] = "."
-        (found,) = tokenizer.encode_batch_fast(["\n".join(lines)], add_special_tokens=False)
+def byte_letters() -> np.ndarray:
+    """The letters, as UTF-16, that byte-level vocabularies write the 256 bytes with: printable ones stand for themselves."""
+    own = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    letters = np.zeros(256, dtype="<u2")
+    letters[own] = own
+    letters[letters == 0] = np.arange(256, 512 - len(own))
+    return letters
+
+
+def word_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """The codes of words, which the tokenizer's model merges without splitting them again."""
+    letters = byte_letters()
+    vocabulary = tokenizer.get_vocab()
+    size = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    for token, i in vocabulary.items():
+        size[i] = len(token)
+    merges = Tokenizer(tokenizer.model)
+    merges.pre_tokenizer = WhitespaceSplit()
+
+    def encode(words: list[str]) -> list[bytes]:
+        if not words:
+            return []
+        _, offsets, data = pa.array(words, pa.string()).buffers()
+        ends = np.frombuffer(offsets, dtype=np.int32)[1 : len(words) + 1]
+        spelled = np.insert(letters[np.frombuffer(data, dtype=np.uint8)[: ends[-1]]], ends[:-1], ord(" "))
+        (found,) = merges.encode_batch_fast([spelled.tobytes().decode("utf-16-le")], add_special_tokens=False)
         ids = np.array(found.ids, dtype="<u4")
-        ends = np.flatnonzero(ids == line_break).tolist()
-        data = ids.tobytes()
-        codes = [data[4 * a : 4 * b] for a, b in zip([0, *(e + 1 for e in ends)], [*ends, len(ids)])]
-        if apart:
-            for i, x in zip(apart, tokenizer.encode_batch_fast([pieces[i] for i in apart], add_special_tokens=False)):
-                codes[i] = np.array(x.ids, dtype="<u4").tobytes()
-        return codes
+        # Tokens spell out their words, so their lengths tell where each word ends.
+        cuts = (4 * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)).tolist()
+        codes = ids.tobytes()
+        return [codes[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    return encode
+
+
+def text_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[bytes]]:
+    def encode(texts: list[str]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
     return encode
 
 
 @cache
-def encoder(model: str) -> PieceCodes:
+def encoder(model: str) -> TextCodes:
     """One encoder for all tasks of a worker process."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(model)
     # Texts may hold the strings of special tokens; they are ordinary text.
     tokenizer.encode_special_tokens = True
-    return PieceCodes(piece_encoder(tokenizer))
+    parts = json.loads(model)
+    before = parts["pre_tokenizer"] or {}
+    # Other tokenizers get every text whole.
+    splits_words = (
+        (before.get("type"), before.get("add_prefix_space"), before.get("use_regex", True)) == ("ByteLevel", False, True)
+        and parts["normalizer"] is None
+        and all(token["special"] for token in parts["added_tokens"])
+    )
+    return TextCodes(word_encoder(tokenizer), text_encoder(tokenizer), UNSETTLED if splits_words else "")
 
 
 def encode_batches(model: str, end: int):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [encoder(model).encode(text or "") + last for text in batch["text"].to_pylist()]
-            sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
-            offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-            flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
-            tokens = pa.ListArray.from_arrays(pa.array(offsets), flat)
+            ids, starts = encoder(model).encode_texts(batch["text"])
+            offsets = starts + np.arange(len(starts))
+            tokens = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.insert(ids, starts[1:], end)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["part"], batch["place"], pa.array(sizes), tokens],
+                [batch["doc_id"], batch["part"], batch["place"], pa.array(np.diff(offsets)), tokens],
                 names=["doc_id", "part", "place", "n_tokens", "tokens"],
             )
 

@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from podium.llm import bpe, token_files
-from podium.llm.word_codes import SPLIT
+from podium.llm.word_codes import SPLIT, TextCodes
 from tokenizers import Tokenizer
 
 
@@ -64,3 +65,27 @@ def test_digests_of_null_repeated_and_no_rows(spark, ranks, library):
 
     assert Counter(map(tuple, bpe.digests(docs, ranks).collect())) == Counter((d, *digest(t or "")) for d, t in rows)
     assert bpe.digests(docs.limit(0), ranks).count() == 0
+
+
+def test_each_distinct_word_is_encoded_once_whatever_stands_beside_it():
+    asked = []
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        asked.extend(words)
+        return [np.array([len(w)], dtype="<u4").tobytes() for w in words]
+
+    texts = pa.array(["A word. The word, the", None, "A\nword!  one word", ""])
+    found, starts = TextCodes(encode_words).encode_texts(texts)
+    assert Counter(asked).most_common(1)[0][1] == 1
+    assert starts.tolist() == [0, 7, 7, 14, 14]
+    assert found.tolist() == [1, 5, 1, 4, 5, 1, 4, 1, 1, 4, 1, 1, 4, 5]
+
+
+def test_letters_new_to_unicode_and_other_tokenizers_are_left_to_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = f.read()
+    texts = ["a word \ua7d1x \u1c89y 1\u20ac", "some \u0627\u0644 words", " first", "plain words, twice words"]
+    for own in (model, model.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true')):
+        library = Tokenizer.from_str(own)
+        found, starts = token_files.encoder(own).encode_texts(pa.array(texts))
+        assert [found[a:b].tolist() for a, b in zip(starts, starts[1:])] == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
