@@ -15,12 +15,13 @@ from dataclasses import dataclass
 from math import log10
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.gru import Model
-from podium.llm.text import ascii_lower, stage, words
+from podium.llm.text import stage
 
 # Stands for the end of a document; no word holds a line break.
 END = "\n"
@@ -39,10 +40,28 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 10 == 0
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, A-Z in lower case, and how many each text has; a null text has none."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    found = lists.flatten()
+    # White space at either end of a text leaves an empty string there.
+    full = pc.greater(pc.binary_length(found), 0)
+    before = np.concatenate(([0], np.cumsum(full.to_numpy(zero_copy_only=False))))
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
+    return found.filter(full), np.diff(before[ends])
+
+
+def count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = split_words(batch["text"])[0].value_counts()
+        words = pa.concat_arrays([counts.field("values"), pa.array([END])])
+        n = pa.concat_arrays([counts.field("counts"), pa.array([len(batch["text"])], pa.int64())])
+        yield pa.RecordBatch.from_arrays([words, n], names=["word", "n"])
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over the texts, the end of each included."""
-    tokens = F.concat(words(ascii_lower(F.coalesce(F.col("text"), F.lit("")))), F.array(F.lit(END)))
-    return docs.select(F.explode(tokens).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    return docs.select("text").mapInArrow(count_batches, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -53,7 +72,7 @@ class Vocabulary:
     words by frequency.
     """
 
-    index: dict[bytes, int]
+    words: pa.Array
     counts: np.ndarray
     ends: int
     total: int
@@ -64,8 +83,8 @@ class Vocabulary:
         whole = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END, F.col("n")))).first()
         common = counts.where((F.col("word") != END) & (F.col("n") >= COMMON_SHARE * (whole[0] or 0))).collect()
         common.sort(key=lambda row: (-row["n"], row["word"]))
-        index = {row["word"].encode(): i for i, row in enumerate(common)}
-        return cls(index, np.array([row["n"] for row in common], dtype=float), whole[2] or 0, whole[0] or 0, whole[1])
+        words = pa.array([row["word"] for row in common], pa.string())
+        return cls(words, np.array([row["n"] for row in common], dtype=float), whole[2] or 0, whole[0] or 0, whole[1])
 
     def token_counts(self) -> np.ndarray:
         head = self.counts[: TOKENS - 2]
@@ -78,29 +97,30 @@ class Vocabulary:
         own = min(len(self.counts), TOKENS - 2) + (self.ends > 0)
         return self.token_counts()[0] + SMOOTHING * (self.distinct - own + 1)
 
-    def read(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
-        """The words of a text and their places in the vocabulary, -1 if they have none."""
-        found = (text or "").encode().lower().split()
-        get = self.index.get
-        return found, np.array([get(w, -1) for w in found], dtype=np.int32)
+    def places(self, words: pa.Array) -> np.ndarray:
+        """The places of words in the vocabulary, -1 if they have none."""
+        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy()
 
 
-def tokens(places: np.ndarray) -> np.ndarray:
-    ids = np.where((places >= 0) & (places < TOKENS - 2), places + 2, 0)
-    return np.append(ids, 1).astype(np.int32)
+def tokens(places: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
+    """The token ids of each text, of which sizes tells the number of words, with its end."""
+    ids = np.where((places >= 0) & (places < TOKENS - 2), places + 2, 0).astype(np.int32)
+    ends = np.cumsum(sizes)
+    return np.split(np.insert(ids, ends, 1), ends + np.arange(1, len(ends) + 1))[:-1]
 
 
 def train_partition(model: Model, vocabulary: Vocabulary, rate: float):
-    def train(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, moments, seen = model.with_flat(model.flat()), {}, 0
         for batch in batches:
-            docs = [tokens(vocabulary.read(text)[1]) for text in batch["text"]]
-            if docs:
-                own.train(docs, moments, rate)
-                seen += sum(map(len, docs))
+            words, sizes = split_words(batch["text"])
+            if len(sizes):
+                own.train(tokens(vocabulary.places(words), sizes), moments, rate)
+                seen += len(words) + len(sizes)
         if seen:
             values = own.flat().astype(float)
-            yield pd.DataFrame({"at": np.arange(len(values)), "value": values, "seen": seen})
+            columns = [np.arange(len(values), dtype=np.int32), values, np.full(len(values), seen)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["at", "value", "seen"])
 
     return train
 
@@ -113,7 +133,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Mode
     model = Model.start(vocabulary.token_counts(), CLASSES)
     for r in range(rounds):
         part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == r).select("text")
-        weights = part.mapInPandas(train_partition(model, vocabulary, RATE / (1 + r)), "at int, value double, seen long")
+        weights = part.mapInArrow(train_partition(model, vocabulary, RATE / (1 + r)), "at int, value double, seen long")
         mean = (F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")
         averaged = weights.groupBy("at").agg(mean).orderBy("at").select("value").collect()
         if averaged:
@@ -123,7 +143,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Mode
 
 PARTS = (
     "doc_id long, key long, held_out boolean, n_tokens long, n_common long, common double, "
-    "n_others long, others double, model double, rare array<binary>"
+    "n_others long, others double, model double, rare array<string>"
 )
 
 
@@ -132,30 +152,32 @@ def score_partition(model: Model, vocabulary: Vocabulary):
     logs = np.log10(np.append(vocabulary.counts, 0) + SMOOTHING)
     end = log10(vocabulary.ends + SMOOTHING)
 
-    def score(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            docs, rows = [], []
-            for text in batch["text"]:
-                found, places = vocabulary.read(text)
-                rare = places < 0
-                common = places[~rare]
-                other = common[common >= TOKENS - 2]
-                docs.append(tokens(places))
-                rows.append(
-                    (
-                        len(found) + 1,
-                        len(common) + (vocabulary.ends > 0),
-                        logs[common].sum() + end,
-                        len(other) + int(rare.sum()),
-                        logs[other].sum(),
-                        [found[i] for i in np.flatnonzero(rare)],
-                    )
-                )
-            out = pd.DataFrame(rows, columns=["n_tokens", "n_common", "common", "n_others", "others", "rare"])
-            out["model"] = model.score(docs) if docs else []
-            for c in ("doc_id", "key", "held_out"):
-                out[c] = batch[c].to_numpy()
-            yield out
+            words, sizes = split_words(batch["text"])
+            places, text = vocabulary.places(words), np.repeat(np.arange(len(sizes)), sizes)
+            rare, other = places < 0, places >= TOKENS - 2
+
+            def count(chosen: np.ndarray) -> np.ndarray:
+                return np.bincount(text[chosen], minlength=len(sizes))
+
+            def log_sum(chosen: np.ndarray) -> np.ndarray:
+                # Without any chosen word bincount gives integers.
+                return np.bincount(text[chosen], weights=logs[places[chosen]], minlength=len(sizes)).astype(float)
+
+            n_rare = count(rare)
+            offsets = np.concatenate(([0], np.cumsum(n_rare))).astype(np.int32)
+            columns = {
+                "n_tokens": sizes + 1,
+                "n_common": sizes - n_rare + (vocabulary.ends > 0),
+                "common": log_sum(~rare) + end,
+                "n_others": count(other) + n_rare,
+                "others": log_sum(other),
+                "model": model.score(tokens(places, sizes)) if len(sizes) else np.empty(0),
+            }
+            out = {c: batch[c] for c in ("doc_id", "key", "held_out")} | {c: pa.array(v) for c, v in columns.items()}
+            out["rare"] = pa.ListArray.from_arrays(pa.array(offsets), words.filter(pa.array(rare)))
+            yield pa.RecordBatch.from_arrays(list(out.values()), names=list(out))
 
     return score
 
@@ -174,8 +196,8 @@ def log_likelihood(docs: DataFrame) -> DataFrame:
     model = train(training, vocabulary)
 
     keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
-    parts = stage(keyed.mapInPandas(score_partition(model, vocabulary), PARTS), "parts")
-    rare = parts.select("key", F.posexplode("rare").alias("at", "word")).withColumn("word", F.col("word").cast("string"))
+    parts = stage(keyed.mapInArrow(score_partition(model, vocabulary), PARTS), "parts")
+    rare = parts.select("key", F.posexplode("rare").alias("at", "word"))
     n = F.coalesce("n", F.lit(0))
     # Equal rows share a key: the sums are divided by their number.
     copies = F.count_if(F.col("at") == 0)

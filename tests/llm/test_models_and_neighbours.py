@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from podium.llm import gru, neighbours
+import pyarrow as pa
+from podium.llm import gru, likelihood, neighbours
 from pyspark.sql import functions as F
 
 
@@ -102,3 +103,13 @@ def test_distances_of_extreme_vectors():
     a = np.array([[3e200, 0.0], [3e-200, 0.0], [1.0, 2.0], [5.0, 5.0]])
     b = np.array([[0.0, 4e200], [0.0, 4e-200], [4.0, 6.0], [5.0, 5.0]])
     np.testing.assert_allclose(neighbours.distances(a, b), [5e200, 5e-200, 5, 0])
+
+
+def test_words_of_a_whole_batch_are_those_of_each_text():
+    texts = ["A b\t\nÄ b ", None, "", " \x0b ", "\x1cx\xa0y Z", "b"]
+    split = [(t or "").encode().lower().split() for t in texts]
+    words, sizes = likelihood.split_words(pa.array(texts))
+    assert [w.encode() for w in words.to_pylist()] == sum(split, [])
+    assert sizes.tolist() == list(map(len, split))
+    ids = likelihood.tokens(np.array([0, 1, -1, 1, 2, -1, 1]), sizes)
+    assert [x.tolist() for x in ids] == [[2, 3, 0, 3, 1], [1], [1], [1], [4, 0, 1], [3, 1]]
